@@ -127,11 +127,12 @@ def remake_daily(shipped: DataFrame, accounts: DataFrame | None = None,
                         F.col("lab_fault").alias("lab_fault_remake_count"))
 
 
-def ops_ratio_daily(shipped: DataFrame, accounts: DataFrame,
-                    floor: dt.date = settings.REPORTING_FLOOR,
-                    segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
-    """The three operations tables side by side, one row per key present in
-    any of them, NULL where a table lacks the key."""
+def ratio_daily(shipped: DataFrame, accounts: DataFrame | None = None,
+                floor: dt.date = settings.REPORTING_FLOOR,
+                segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
+    """The on-time, turnaround and remake tables side by side, one row per key
+    present in any of them, NULL where a table lacks the key.  With
+    ``accounts`` these are the operations tables, without the board tables."""
     daily = shipment_daily(shipped, accounts, floor, segments)
     in_otd = F.col("otd_shipped") > 0
     in_tat = F.col("tat_rows") > 0

@@ -103,7 +103,7 @@ def bookings_daily_l1(spark: SparkSession, root: str, floor: dt.date = FLOOR) ->
 def ops_ratio_daily(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
     """On-time, turnaround and remake operations tables side by side."""
     t = LabTables(spark, root)
-    return shipments.ops_ratio_daily(t.shipped_cases, t.accounts, floor)
+    return shipments.ratio_daily(t.shipped_cases, t.accounts, floor)
 
 
 # Daily tables that are stored and published, by name.
