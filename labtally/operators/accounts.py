@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from labtally import settings
 from labtally.functions import trimmed
-from labtally.sources.lab_tables import broadcast_if_within
 
 
 def excluded_account_keys(accounts: DataFrame,
-                          segments=settings.EXCLUDED_SEGMENTS,
-                          row_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
+                          segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
     """Trimmed account numbers of every account row whose segment, trimmed and
     lower-cased, is one of ``segments``.  A number listed twice with different
     segments is excluded if any of its rows matches.
 
-    The key set is small next to the facts; it is broadcast when it provably
-    fits, else the anti join shuffles and adaptive execution splits the
-    partition of a hot account.
+    The key set is small next to the facts.  Spark broadcasts it when its
+    estimated size is under the broadcast threshold (or, with adaptive
+    execution, when its measured size is); otherwise the anti join shuffles
+    and adaptive execution splits the partition of a hot account.
     """
     keys = (accounts
             .where(F.lower(trimmed("market_segment")).isin(list(segments)))
             .select(trimmed("account_number").alias("_excluded_account")))
-    return broadcast_if_within(keys, row_limit)
+    return keys
 
 
 def drop_excluded_accounts(rows: DataFrame, accounts: DataFrame,

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from labtally import settings
 from labtally.functions import as_money, non_blank, trimmed
-from labtally.sources.lab_tables import broadcast_if_within
 
 
-def product_units(products: DataFrame, row_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Products with a non-blank L2, units trimmed; broadcast when provably small."""
+def product_units(products: DataFrame) -> DataFrame:
+    """Products with a non-blank L2, units trimmed.  The product dimension
+    does not grow with the facts, so Spark broadcasts it by its size."""
     units = (products.where(non_blank("business_unit_l2"))
              .select("product_id",
                      trimmed("business_unit_l1").alias("_product_l1"),
                      trimmed("business_unit_l2").alias("_product_l2")))
-    return broadcast_if_within(units, row_limit)
+    return units
 
 
 def bookings_daily_l2(line_items: DataFrame, products: DataFrame,

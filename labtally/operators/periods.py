@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.sources.lab_tables import broadcast_if_within
 
 # How far before the first date the calendar looks for a previous business day
 # when no closure lies that early; a week always holds a working day.
@@ -28,7 +27,7 @@ def business_calendar(holidays: DataFrame, start: dt.date, end: dt.date) -> Data
     whichever is earlier, so the first dates find their previous business day
     even across closures.  Its length is set by the parameters, not the data.
     """
-    closures = broadcast_if_within(holidays.select(F.col("holiday_date").alias("_closed")).distinct())
+    closures = holidays.select(F.col("holiday_date").alias("_closed")).distinct()
     first = (holidays.agg(F.min("holiday_date").alias("_first"))
              .select(F.date_sub(F.least(F.lit(start), F.coalesce(F.col("_first"), F.lit(start))),
                                 _LOOKBACK_DAYS).alias("_from")))

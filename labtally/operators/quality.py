@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from labtally import settings
 from labtally.functions import month_start, non_blank, trimmed
-from labtally.sources.lab_tables import broadcast_if_within
 from labtally.sources.schemas import ARRIVAL_COLUMNS
 
 
@@ -46,8 +45,8 @@ def unmatched_products(line_items: DataFrame, products: DataFrame,
                        floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
     """Order-line product numbers (as stored) that match no product after
     trimming, with their lines, price total and whether a lower-cased match exists."""
-    ids = broadcast_if_within(products.select(F.col("product_id").alias("_pid")).distinct())
-    lower_ids = broadcast_if_within(products.select(F.lower("product_id").alias("_lower_pid")).distinct())
+    ids = products.select(F.col("product_id").alias("_pid")).distinct()
+    lower_ids = products.select(F.lower("product_id").alias("_lower_pid")).distinct()
     lines = line_items.where(F.col("received_date") >= F.lit(floor))
     lost = lines.join(ids, trimmed(lines["product_number"]) == ids["_pid"], "left_anti")
     price = F.coalesce(F.col("price_net"), F.lit(0).cast("decimal(18,2)"))

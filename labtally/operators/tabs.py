@@ -3,8 +3,8 @@
 Named tabs own one L2 each (exact, untrimmed, case-sensitive match).  The
 whole-lab tab takes every row whose L2 is neither NULL nor exactly '', and the
 'other' tab takes those rows no named tab owns, by exclusion, so a unit never
-seen before lands there.  Tabs are configuration: the table is checked to be
-small before it is broadcast.
+seen before lands there.  Tabs are a small configuration table, which Spark
+broadcasts by its size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.sources.lab_tables import broadcast_if_within
 
 L2 = "business_unit_l2"
 
@@ -34,7 +33,7 @@ def tab_assign(daily: DataFrame, tabs: DataFrame, l2_column: str = L2) -> DataFr
 
     Callers aggregate to as few rows as possible before this doubles them.
     """
-    small_tabs = broadcast_if_within(tabs.select("tab", "tab_order", L2))
+    small_tabs = tabs.select("tab", "tab_order", L2)
     members = _named_members(small_tabs)
     rows = daily.where(in_some_tab(l2_column))
     tagged = (rows.join(members, rows[l2_column] == members["_member"], "left")
@@ -49,7 +48,7 @@ def tab_assign(daily: DataFrame, tabs: DataFrame, l2_column: str = L2) -> DataFr
 
 def tab_named(daily: DataFrame, tabs: DataFrame, tab: str, l2_column: str = L2) -> DataFrame:
     """Rows whose L2 equals the member of the named ``tab`` exactly."""
-    members = broadcast_if_within(_named_members(tabs).where(F.col("_own_tab") == F.lit(tab)))
+    members = _named_members(tabs).where(F.col("_own_tab") == F.lit(tab))
     return daily.join(members, daily[l2_column] == members["_member"], "left_semi")
 
 
@@ -60,7 +59,7 @@ def tab_all(daily: DataFrame, l2_column: str = L2) -> DataFrame:
 
 def tab_other(daily: DataFrame, tabs: DataFrame, l2_column: str = L2) -> DataFrame:
     """Rows of the whole-lab tab whose L2 no named tab owns."""
-    members = broadcast_if_within(_named_members(tabs))
+    members = _named_members(tabs)
     rows = daily.where(in_some_tab(l2_column))
     return rows.join(members, rows[l2_column] == members["_member"], "left_anti")
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.sources.lab_tables import broadcast_if_within
 
 
 def _lookup(mapping: dict, key: Column) -> Column:
@@ -30,8 +29,7 @@ def target_resolve(tabs: DataFrame, targets: DataFrame,
              .withColumn("range_name", F.explode(F.array(*[F.lit(r) for r in ranges])))
              .withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics]))))
     # Rows equal in (tab, range_name, metric) are copies; keep one.
-    own = broadcast_if_within(targets.groupBy("tab", "range_name", "metric")
-                              .agg(F.max("target").alias("_target")))
+    own = targets.groupBy("tab", "range_name", "metric").agg(F.max("target").alias("_target"))
     joined = frame.join(own, ["tab", "range_name", "metric"], "left")
     return joined.select(
         "tab", "range_name", "metric",

@@ -15,7 +15,6 @@ from labtally.functions import is_true, non_blank, trimmed
 from labtally.operators.accounts import account_flags
 from labtally.plans.daily import DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
-from labtally.sources.lab_tables import broadcast_if_within
 from labtally.sources.store import store_table, table_location
 
 FLOOR = settings.REPORTING_FLOOR
@@ -47,7 +46,7 @@ SHIPMENT_REASONS = ("null_date", "before_floor", "blank_case", "blank_l2", "blan
 def shipment_reasons(shipped: DataFrame, accounts: DataFrame,
                      floor: dt.date = FLOOR) -> DataFrame:
     """Every shipment row with ``reasons``: the array of reasons it fails."""
-    flags = broadcast_if_within(account_flags(accounts))
+    flags = account_flags(accounts)
     rows = shipped.join(flags, trimmed(shipped["account_id"]) == flags["_account_key"], "left")
     l2 = F.col("business_unit_l2")
     tests = {

@@ -35,8 +35,3 @@ PRIOR_RANGE_NAMES = ("day_prior", "prior_month")
 # Tab keys with a fixed meaning: the whole lab, and everything not broken out.
 ALL_TAB = "all"
 OTHER_TAB = "other"
-
-# Largest row count of a side that may be broadcast to every executor.  The
-# sides checked against it are configuration tables or key sets derived from
-# the account master; beyond it the join falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000

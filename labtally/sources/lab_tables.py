@@ -9,9 +9,6 @@ into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from labtally import settings
 from labtally.sources.schemas import LAB_SCHEMAS
 
 
@@ -46,19 +43,13 @@ def read_table(spark: SparkSession, root: str, name: str, verify: bool = False)
 
 
 class LabTables:
-    """Lazy access to the raw tables of one root folder.
-
-    ``small(name)`` returns a configuration table with a broadcast hint, but
-    only after proving that it holds at most ``row_limit`` rows; a larger
-    table is returned without the hint so the join plans as a shuffle join.
-    """
+    """Lazy access to the raw tables of one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, verify: bool = False):
         self.spark = spark
         self.root = root
         self.verify = verify
         self._frames: dict[str, DataFrame] = {}
-        self._small: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in LAB_SCHEMAS:
@@ -66,19 +57,3 @@ class LabTables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name, self.verify)
         return self._frames[name]
-
-    def small(self, name: str, row_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
-        if name not in self._small:
-            self._small[name] = broadcast_if_within(getattr(self, name), row_limit)
-        return self._small[name]
-
-
-def broadcast_if_within(df: DataFrame, row_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``row_limit`` rows.
-
-    The check runs ``limit(row_limit + 1).count()``, which stops reading once
-    the bound is passed.  Beyond the bound the DataFrame is returned as is and
-    Spark plans a shuffle join (with adaptive skew splitting).
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
