@@ -4,6 +4,8 @@ quarantine, the month-partitioned daily tables, and the views over them."""
 from __future__ import annotations
 
 import datetime as dt
+import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -85,12 +87,20 @@ def validate_shipments(spark: SparkSession, root: str, floor: dt.date = FLOOR,
             .orderBy("_order").drop("_order"))
 
 
+_MONTH_DIR = re.compile(r"/report_month=(\d{4}-\d{2}-\d{2})/")
+
+# Daily tables are independent; refreshing a few at once keeps the cluster busy
+# while the driver plans the next one.
+CONCURRENT_REFRESHES = 4
+
+
 def _stored_months(spark: SparkSession, path: str) -> set[dt.date]:
+    """Months that hold data files in a stored table, from its file listing."""
     try:
-        stored = spark.read.parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return set()
-    return {r[0] for r in stored.select("report_month").distinct().collect()}
+    return {dt.date.fromisoformat(m.group(1)) for f in files if (m := _MONTH_DIR.search(f))}
 
 
 def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | None,
@@ -124,14 +134,27 @@ def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | No
     return spark.read.parquet(path)
 
 
+def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | None,
+                out_dir: str | None = None, floor: dt.date = FLOOR,
+                sort_by_date: bool = False) -> dict[str, DataFrame]:
+    """Refresh every daily table; independent tables run as concurrent jobs."""
+    def one(name: str) -> DataFrame:
+        daily = DAILY_TABLES[name](spark, root, floor)
+        if sort_by_date:
+            daily = daily.sortWithinPartitions("report_date")
+        return refresh_table(daily, name, start, end, out_dir)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REFRESHES) as pool:
+        stored = list(pool.map(one, DAILY_TABLES))
+    return dict(zip(DAILY_TABLES, stored))
+
+
 def refresh_daily_tables(spark: SparkSession, root: str, start: dt.date = FLOOR,
                          end: dt.date | None = REFRESH_END, out_dir: str | None = None) -> DataFrame:
     """Build and store all twelve daily tables for a date range, replacing only
     the touched months; report rows per table and month of the range."""
     counts = []
     last = F.lit(end.replace(day=1)) if end is not None else None
-    for name, build in DAILY_TABLES.items():
-        stored = refresh_table(build(spark, root), name, start, end, out_dir)
+    for name, stored in refresh_all(spark, root, start, end, out_dir).items():
         months = stored.where(F.col("report_month") >= F.lit(start.replace(day=1)))
         if last is not None:
             months = months.where(F.col("report_month") <= last)
@@ -148,9 +171,7 @@ def publish_metric_views(spark: SparkSession, root: str, floor: dt.date = FLOOR,
     sorted by date within each month, so row groups are skipped).  Returns
     rows, earliest and latest report date per view."""
     summaries = []
-    for name, build in DAILY_TABLES.items():
-        daily = build(spark, root, floor).sortWithinPartitions("report_date")
-        stored = refresh_table(daily, name, floor, None, out_dir)
+    for name, stored in refresh_all(spark, root, floor, None, out_dir, floor, sort_by_date=True).items():
         stored.drop("report_month").createOrReplaceTempView(name)
         summaries.append(spark.sql(
             f"SELECT '{name}' AS view_name, count(*) AS row_count, "
