@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.functions import non_blank, ratio, trimmed
-from labtally.operators import GRAIN, bookings, invoices, metrics, modes, reconcile, shipments
+from labtally.functions import month_start, non_blank, ratio, trimmed
+from labtally.operators import GRAIN, bookings, invoices, metrics, modes, reconcile, shipments, tabs
+from labtally.operators import targets as target_ops
 from labtally.plans.scorecards import _ratio_part, scorecard_parts
 from labtally.sources import LabTables
 
@@ -198,3 +199,37 @@ def recon_expected(spark: SparkSession, root: str, expected: DataFrame | None =
                           diff.alias("diff"),
                           F.coalesce(F.abs(diff) <= F.col("tolerance"), F.lit(False)).alias("within_tolerance"))
             .orderBy("tab_order", "metric"))
+
+
+def restated_months(spark: SparkSession, root: str, first_month: dt.date = FLOOR,
+                    last_month: dt.date = settings.DEFAULT_AS_OF, floor: dt.date = FLOOR) -> DataFrame:
+    """Each tab's operations ratios per month as they stood when the month
+    closed (rows that arrived by its last day, UTC) against the figures from
+    all rows today, so the effect of late shipment rows is visible.  One row
+    per tab, month and judged metric; ``diff`` = current - closed."""
+    t = LabTables(spark, root)
+    lo, hi = first_month.replace(day=1), last_month.replace(day=1)
+    facts = (t.shipped_cases.where(F.col("report_date") >= F.lit(lo))
+             .where(F.col("report_date") < F.add_months(F.lit(hi), 1)))
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int"))
+    closed_facts = facts.where(arrived <= F.last_day("report_date"))
+
+    def monthly(rows: DataFrame, suffix: str) -> DataFrame:
+        daily = shipments.ratio_daily(rows, t.accounts, floor)
+        per_l2 = (daily.groupBy(month_start("report_date").alias("report_month"), "business_unit_l2")
+                  .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+        per_tab = (tabs.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month")
+                   .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+        return target_ops.judged_long(metrics.with_ratios(per_tab), ["tab", "report_month"]) \
+            .withColumnRenamed("value", f"{suffix}_value")
+
+    months = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")))
+    frame = t.tabs.select("tab_order", "tab").withColumn("report_month", months)
+    order = F.posexplode(F.array(*[F.lit(m) for m in settings.JUDGED_METRICS])).alias("_metric_order", "metric")
+    frame = frame.select("*", order)
+    keys = ["tab", "report_month", "metric"]
+    out = (frame.join(monthly(closed_facts, "closed").drop("_metric_order"), keys, "left")
+           .join(monthly(facts, "current").drop("_metric_order"), keys, "left"))
+    return (out.withColumn("diff", F.col("current_value") - F.col("closed_value"))
+            .orderBy("tab_order", "report_month", "_metric_order")
+            .select("tab_order", "tab", "report_month", "metric", "closed_value", "current_value", "diff"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labtally import settings
@@ -304,3 +304,29 @@ def tab_composition(spark: SparkSession, root: str, start: dt.date = START, end:
     t = LabTables(spark, root)
     return (tab_ops.tab_composition(invoices.revenue_daily_ops(t.invoice_lines, floor), t.tabs, start, end)
             .orderBy("tab_order", L2))
+
+
+def scorecard_trend(spark: SparkSession, root: str, first_week: dt.date = dt.date(2026, 1, 5),
+                    last_week: dt.date = dt.date(2026, 6, 8), floor: dt.date = FLOOR) -> DataFrame:
+    """Each tab's operations ratios per Monday-to-Sunday week with the change
+    from the week before, for spotting drift inside a month.  Weeks from the
+    Monday of ``first_week`` to that of ``last_week``; NULL where a tab has no
+    rows in a week."""
+    t = LabTables(spark, root)
+    lo = first_week - dt.timedelta(days=first_week.weekday())
+    hi = last_week - dt.timedelta(days=last_week.weekday())
+    daily = _ratio_part(t, "ops", floor)
+    near = daily.where(F.col("report_date").between(F.lit(lo), F.lit(hi + dt.timedelta(days=6))))
+    per_l2 = (near.groupBy(F.trunc("report_date", "week").alias("week_start"), L2)
+              .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+    per_tab = (tab_ops.tab_assign(per_l2, t.tabs).groupBy("tab", "week_start")
+               .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+    weeks = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 7 DAYS")))
+    frame = t.tabs.select("tab_order", "tab").withColumn("week_start", weeks)
+    card = metrics.with_ratios(frame.join(per_tab, ["tab", "week_start"], "left"))
+    values = targets.judged_long(card, ["tab_order", "tab", "week_start"])
+    before = Window.partitionBy("tab", "metric").orderBy("week_start")
+    return (values.withColumn("previous_value", F.lag("value").over(before))
+            .withColumn("change", F.col("value") - F.col("previous_value"))
+            .orderBy("tab_order", "week_start", "_metric_order")
+            .select("tab_order", "tab", "week_start", "metric", "value", "previous_value", "change"))

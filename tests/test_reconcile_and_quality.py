@@ -11,7 +11,7 @@ QUERIES = [
     (reconciliations, "recon_mode_to_l2"), (reconciliations, "recon_l2_to_l1"),
     (reconciliations, "recon_revenue_sources"), (reconciliations, "recon_attribution"),
     (reconciliations, "recon_parent_rollup"), (reconciliations, "recon_profiles"),
-    (reconciliations, "recon_tab_partition"),
+    (reconciliations, "recon_tab_partition"), (reconciliations, "restated_months"),
     (data_quality, "dq_duplicate_rows"), (data_quality, "dq_unmatched_products"),
     (data_quality, "dq_unmatched_modes"), (data_quality, "dq_university_accounts"),
     (data_quality, "late_rows_by_month"), (data_quality, "dq_case_fanout"),
