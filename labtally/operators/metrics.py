@@ -31,7 +31,7 @@ MEASURES = AMOUNT_MEASURES + COUNT_MEASURES
 
 def _typed_sum(name: str):
     kind = "decimal(28,2)" if name in AMOUNT_MEASURES else "bigint"
-    return F.sum(name).cast(kind).alias(name)
+    return F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
 
 
 def stack(parts: list[DataFrame]) -> DataFrame:
@@ -83,18 +83,18 @@ def with_ratios(sums: DataFrame) -> DataFrame:
     """Add every ratio whose inputs are present: otd, quality, tat,
     remake_rate and the rejected quality_by_remakes."""
     cols = set(sums.columns)
-    out = sums
+    added = {}
     if {"on_time", "otd_shipped"} <= cols:
-        out = out.withColumn("otd", ratio("on_time", "otd_shipped"))
+        added["otd"] = ratio("on_time", "otd_shipped")
     if {"lab_fault", "remake_shipped"} <= cols:
-        out = out.withColumn("quality", one_minus(ratio("lab_fault", "remake_shipped")))
+        added["quality"] = one_minus(ratio("lab_fault", "remake_shipped"))
     if {"tat_sum", "tat_cases"} <= cols:
-        out = out.withColumn("tat", ratio("tat_sum", "tat_cases"))
+        added["tat"] = ratio("tat_sum", "tat_cases")
     if {"remakes", "remake_shipped"} <= cols:
-        out = out.withColumn("remake_rate", ratio("remakes", "remake_shipped"))
+        added["remake_rate"] = ratio("remakes", "remake_shipped")
     if {"lab_fault", "remakes"} <= cols:
-        out = out.withColumn("quality_by_remakes", one_minus(ratio("lab_fault", "remakes")))
-    return out
+        added["quality_by_remakes"] = one_minus(ratio("lab_fault", "remakes"))
+    return sums.withColumns(added) if added else sums
 
 
 def l1_period(parts: list[DataFrame], start: dt.date, end: dt.date) -> DataFrame:

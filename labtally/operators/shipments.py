@@ -55,11 +55,12 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     when ``tat_rows > 0`` and always in the remake table.  Columns a caller
     does not select are pruned by the optimizer, down to the Parquet scan.
     """
-    rows = _after_floor(shipped, floor).where(non_blank("business_unit_l2"))
+    kept = (F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2")
     if prefilter is not None:
-        rows = rows.where(prefilter)
-    rows = rows.select(*GRAIN, CASE, "account_id", "is_shipped_case", "is_on_time_delivery",
-                       "tat_business_days", "is_remake", "remake_fault")
+        kept = kept & prefilter
+    rows = shipped.where(kept).select(*GRAIN, CASE, "account_id", "is_shipped_case",
+                                      "is_on_time_delivery", "tat_business_days", "is_remake",
+                                      "remake_fault")
     if accounts is not None:
         rows = drop_excluded_accounts(rows, accounts, segments)
     shipped_row = is_true("is_shipped_case")

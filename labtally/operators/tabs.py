@@ -33,15 +33,12 @@ def tab_assign(daily: DataFrame, tabs: DataFrame, l2_column: str = L2) -> DataFr
 
     Callers aggregate to as few rows as possible before this doubles them.
     """
-    small_tabs = tabs.select("tab", "tab_order", L2)
-    members = _named_members(small_tabs)
+    members = _named_members(tabs)
     rows = daily.where(in_some_tab(l2_column))
+    own = F.coalesce(F.col("_own_tab"), F.lit(settings.OTHER_TAB))
     tagged = (rows.join(members, rows[l2_column] == members["_member"], "left")
-              .withColumn("tab", F.explode(F.array(
-                  F.coalesce(F.col("_own_tab"), F.lit(settings.OTHER_TAB)),
-                  F.lit(settings.ALL_TAB))))
-              .drop("_own_tab", "_member"))
-    order = small_tabs.select(F.col("tab").alias("_tab"), "tab_order")
+              .select(F.explode(F.array(own, F.lit(settings.ALL_TAB))).alias("tab"), *daily.columns))
+    order = tabs.select(F.col("tab").alias("_tab"), "tab_order")
     return (tagged.join(order, tagged["tab"] == order["_tab"], "left")
             .select("tab", "tab_order", *daily.columns))
 

@@ -121,3 +121,26 @@ DAILY_TABLES = {
     "revenue_by_mode": revenue_by_mode,
     "bookings_by_mode": bookings_by_mode,
 }
+
+
+_G = "report_date date, business_unit_l1 string, business_unit_l2 string, "
+
+# Schemas of the stored daily tables (before the month partition column).
+DAILY_SCHEMAS = {
+    "otd_daily_ops": _G + "shipped_case_count bigint, on_time_case_count bigint",
+    "tat_daily_ops": _G + "case_count bigint, tat_sum bigint",
+    "remake_daily_ops": _G + "shipped_case_count bigint, remake_case_count bigint, lab_fault_remake_count bigint",
+    "revenue_daily_ops": _G + "revenue decimal(28,2), invoice_count bigint, line_count bigint, "
+                              "qualifying_units bigint",
+    "bookings_daily_l2": _G + "bookings decimal(28,2)",
+    "otd_daily_board": _G + "shipped_case_count bigint, on_time_case_count bigint",
+    "tat_daily_board": _G + "case_count bigint, tat_sum bigint",
+    "remake_daily_board": _G + "shipped_case_count bigint, remake_case_count bigint, "
+                               "lab_fault_remake_count bigint",
+    "revenue_daily_l2_board": _G + "revenue decimal(28,2)",
+    "health_by_mode": _G + "analog_digital string, shipped_case_count bigint, on_time_case_count bigint, "
+                           "remake_case_count bigint, lab_fault_remake_count bigint, "
+                           "avg_tat_business_days double",
+    "revenue_by_mode": _G + "analog_digital string, revenue decimal(28,2)",
+    "bookings_by_mode": _G + "analog_digital string, bookings decimal(28,2)",
+}

@@ -13,6 +13,7 @@ from labtally import settings
 from labtally.functions import ratio
 from labtally.operators import bookings as bookings_ops
 from labtally.operators import invoices, metrics, periods, shipments, tabs as tab_ops, targets
+from labtally.plans.storage import stored_daily_table
 from labtally.sources import LabTables
 from labtally.sources.store import store_table
 
@@ -58,6 +59,35 @@ def scorecard_frame(t: LabTables, start: dt.date, end: dt.date, profile: str = "
     return metrics.with_ratios(sums)
 
 
+# Stored daily tables behind each profile's scorecard, with their measure names.
+STORED_SOURCES = {
+    "ops": {"revenue_daily_ops": {"revenue": "revenue"},
+            "bookings_daily_l2": {"bookings": "bookings"},
+            "otd_daily_ops": {"otd_shipped": "shipped_case_count", "on_time": "on_time_case_count"},
+            "tat_daily_ops": {"tat_cases": "case_count", "tat_sum": "tat_sum"},
+            "remake_daily_ops": {"remake_shipped": "shipped_case_count", "remakes": "remake_case_count",
+                                 "lab_fault": "lab_fault_remake_count"}},
+    "board": {"revenue_daily_l2_board": {"revenue": "revenue"},
+              "bookings_daily_l2": {"bookings": "bookings"},
+              "otd_daily_board": {"otd_shipped": "shipped_case_count", "on_time": "on_time_case_count"},
+              "tat_daily_board": {"tat_cases": "case_count", "tat_sum": "tat_sum"},
+              "remake_daily_board": {"remake_shipped": "shipped_case_count",
+                                     "remakes": "remake_case_count",
+                                     "lab_fault": "lab_fault_remake_count"}},
+}
+
+
+def served_scorecard(spark: SparkSession, tabs: DataFrame, start: dt.date, end: dt.date,
+                     profile: str = "ops", out_dir: str | None = None) -> DataFrame:
+    """The scorecard read from the stored daily tables (see
+    ``storage.refresh_daily_tables``) instead of the facts: only the period's
+    month partitions are read, so the cost follows the period, not the history."""
+    parts = [_renamed(stored_daily_table(spark, name, start, end, out_dir), **names)
+             for name, names in STORED_SOURCES[profile].items()]
+    sums = metrics.period_sums(parts, tabs, start, end)
+    return metrics.with_ratios(sums).select(*SCORECARD_COLUMNS).orderBy("tab_order")
+
+
 def _scorecard(spark, root, start, end, profile, floor, out_dir, name):
     t = LabTables(spark, root)
     card = scorecard_frame(t, start, end, profile, floor).select(*SCORECARD_COLUMNS)

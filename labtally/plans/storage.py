@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from labtally import settings
 from labtally.functions import is_true, non_blank, trimmed
 from labtally.operators.accounts import account_flags
-from labtally.plans.daily import DAILY_TABLES
+from labtally.plans.daily import DAILY_SCHEMAS, DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
 from labtally.sources.store import store_table, table_location
 
@@ -119,7 +119,10 @@ def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | No
     rows = daily.where(F.col("report_date") >= F.lit(first))
     if end is not None:
         rows = rows.where(F.col("report_date") <= F.last_day(F.lit(end)))
-    rows = rows.withColumn("report_month", F.trunc("report_date", "month")).persist()
+    # Daily tables are aggregates, small next to the facts: one file per month
+    # keeps the stored table cheap to list and read.
+    rows = (rows.withColumn("report_month", F.trunc("report_date", "month"))
+            .repartition("report_month").persist())
     try:
         fresh = {r[0] for r in rows.select("report_month").distinct().collect()}
         in_range = {m for m in _stored_months(spark, path)
@@ -134,6 +137,20 @@ def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | No
     return spark.read.parquet(path)
 
 
+def stored_daily_table(spark: SparkSession, name: str, start: dt.date | None = None,
+                       end: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """A stored daily table, optionally limited to a date range.  The range
+    prunes month partitions and is pushed into the Parquet scan."""
+    schema = DAILY_SCHEMAS[name] + ", report_month date"
+    stored = spark.read.schema(schema).parquet(table_location(spark, f"daily/{name}", out_dir))
+    cond = ["true"]
+    if start is not None:
+        cond.append(f"report_month >= DATE'{start.replace(day=1)}' AND report_date >= DATE'{start}'")
+    if end is not None:
+        cond.append(f"report_month <= DATE'{end.replace(day=1)}' AND report_date <= DATE'{end}'")
+    return stored.where(" AND ".join(cond)).drop("report_month")
+
+
 def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | None,
                 out_dir: str | None = None, floor: dt.date = FLOOR,
                 sort_by_date: bool = False) -> dict[str, DataFrame]:

@@ -35,3 +35,10 @@ def test_combined_pass_equals_single_tables(spark, odd):
     from_both = (both.where("tat_sum IS NOT NULL OR tat_cases IS NOT NULL")
                  .selectExpr(*keys, "tat_cases AS case_count", "tat_sum"))
     assert sorted(map(tuple, from_both.collect()), key=str) == sorted(map(tuple, tat.collect()), key=str)
+
+
+@pytest.mark.parametrize("name", sorted(daily.DAILY_TABLES))
+def test_declared_schema_of_stored_tables(spark, sf0001, name):
+    built = daily.DAILY_TABLES[name](spark, sf0001).schema
+    declared = spark.createDataFrame([], daily.DAILY_SCHEMAS[name]).schema
+    assert [(f.name, f.dataType) for f in built.fields] == [(f.name, f.dataType) for f in declared.fields]

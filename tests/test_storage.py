@@ -80,3 +80,16 @@ def test_views_answer_date_ranges_and_push_the_filter_down(spark, sf0001, tmp_pa
     from labtally.plans import daily
     want = daily.otd_daily_ops(spark, sf0001).where("report_date BETWEEN DATE'2026-05-01' AND DATE'2026-05-31'")
     assert q.exceptAll(want).count() == 0 and want.exceptAll(q).count() == 0
+
+
+def test_served_scorecard_equals_the_scorecard_from_facts(spark, odd, tmp_path):
+    from labtally.plans import scorecards
+    from labtally.sources import LabTables
+    out = str(tmp_path)
+    storage.refresh_daily_tables(spark, odd, out_dir=out)
+    tabs = LabTables(spark, odd).tabs
+    for profile in ("ops", "board"):
+        served = scorecards.served_scorecard(spark, tabs, dt.date(2026, 5, 1), dt.date(2026, 5, 31), profile, out)
+        direct = scorecards.scorecard_frame(LabTables(spark, odd), dt.date(2026, 5, 1), dt.date(2026, 5, 31),
+                                            profile).select(*scorecards.SCORECARD_COLUMNS)
+        assert served.exceptAll(direct).count() == 0 and direct.exceptAll(served).count() == 0
