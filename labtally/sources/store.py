@@ -27,4 +27,4 @@ def store_table(df: DataFrame, name: str, out_dir: str | None = None,
     spark = df.sparkSession
     path = table_location(spark, name, out_dir)
     (df.coalesce(1) if small else df).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
