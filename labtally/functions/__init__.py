@@ -2,6 +2,7 @@
 
 from labtally.functions.columns import (
     as_money,
+    display_percent,
     is_true,
     month_start,
     non_blank,
@@ -10,4 +11,4 @@ from labtally.functions.columns import (
     trimmed,
 )
 
-__all__ = ["as_money", "is_true", "month_start", "non_blank", "one_minus", "ratio", "trimmed"]
+__all__ = ["as_money", "display_percent", "is_true", "month_start", "non_blank", "one_minus", "ratio", "trimmed"]

@@ -48,6 +48,12 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def display_percent(c: ColumnOrName, digits: int = 1) -> Column:
+    """A ratio as a percentage for display, rounded once (half up) from the
+    unrounded value; 13,733 of 14,791 shows as 92.8, never 92.9."""
+    return F.round(_col(c) * F.lit(100.0), digits)
+
+
 def as_money(c: ColumnOrName, precision: int = 28) -> Column:
     """Cast a summed amount back to a fixed two-decimal money type."""
     return _col(c).cast(f"decimal({precision},2)")

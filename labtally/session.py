@@ -30,7 +30,6 @@ def build_session(app_name: str = "labtally", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     defaults.update(conf or {})
     for key, value in defaults.items():
