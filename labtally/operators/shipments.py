@@ -98,7 +98,11 @@ def otd_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     without, they are kept: the board table.
     """
     prefilter = (F.col("is_shipped_case") == F.lit(True)) & non_blank(CASE)
-    daily = shipment_daily(shipped, accounts, floor, segments, prefilter)
+    return otd_columns(shipment_daily(shipped, accounts, floor, segments, prefilter))
+
+
+def otd_columns(daily: DataFrame) -> DataFrame:
+    """The on-time table out of :func:`shipment_daily`'s combined rows."""
     return (daily.where(F.col("otd_shipped") > 0)
             .select(*GRAIN, F.col("otd_shipped").alias("shipped_case_count"),
                     F.col("on_time").alias("on_time_case_count")))
@@ -112,6 +116,11 @@ def tat_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     turnaround rows adds both).  The period mean is sum(tat_sum) / sum(case_count)."""
     daily = shipment_daily(shipped, accounts, floor, segments,
                            F.col("tat_business_days").isNotNull())
+    return tat_columns(daily)
+
+
+def tat_columns(daily: DataFrame) -> DataFrame:
+    """The turnaround table out of :func:`shipment_daily`'s combined rows."""
     return (daily.where(F.col("tat_rows") > 0)
             .select(*GRAIN, F.col("tat_cases").alias("case_count"), "tat_sum"))
 
@@ -122,7 +131,11 @@ def remake_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     """Distinct cases per day and unit, those remade, and those remade for a
     lab fault (fault text containing 'lab', any capitals).  Neither the shipped
     flag nor a blank case number is tested here."""
-    daily = shipment_daily(shipped, accounts, floor, segments)
+    return remake_columns(shipment_daily(shipped, accounts, floor, segments))
+
+
+def remake_columns(daily: DataFrame) -> DataFrame:
+    """The remake table out of :func:`shipment_daily`'s combined rows."""
     return daily.select(*GRAIN, F.col("remake_shipped").alias("shipped_case_count"),
                         F.col("remakes").alias("remake_case_count"),
                         F.col("lab_fault").alias("lab_fault_remake_count"))

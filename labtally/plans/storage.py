@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labtally import settings
 from labtally.functions import is_true, non_blank, trimmed
+from labtally.operators import shipments
 from labtally.operators.accounts import account_flags
 from labtally.plans.daily import DAILY_SCHEMAS, DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
@@ -154,14 +155,33 @@ def stored_daily_table(spark: SparkSession, name: str, start: dt.date | None = N
 def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | None,
                 out_dir: str | None = None, floor: dt.date = FLOOR,
                 sort_by_date: bool = False) -> dict[str, DataFrame]:
-    """Refresh every daily table; independent tables run as concurrent jobs."""
+    """Refresh every daily table; independent tables run as concurrent jobs.
+
+    The six shipment tables come from two passes over the shipment facts (one
+    per profile), each persisted once and projected three ways, instead of six
+    scans of the largest table.
+    """
+    t = LabTables(spark, root)
+    shared = []
+    frames: dict[str, DataFrame] = {}
+    for profile, accounts in (("ops", t.accounts), ("board", None)):
+        both = shipments.shipment_daily(t.shipped_cases, accounts, floor).persist()
+        shared.append(both)
+        frames[f"otd_daily_{profile}"] = shipments.otd_columns(both)
+        frames[f"tat_daily_{profile}"] = shipments.tat_columns(both)
+        frames[f"remake_daily_{profile}"] = shipments.remake_columns(both)
+
     def one(name: str) -> DataFrame:
-        daily = DAILY_TABLES[name](spark, root, floor)
+        daily = frames[name] if name in frames else DAILY_TABLES[name](spark, root, floor)
         if sort_by_date:
             daily = daily.sortWithinPartitions("report_date")
         return refresh_table(daily, name, start, end, out_dir)
-    with ThreadPoolExecutor(max_workers=CONCURRENT_REFRESHES) as pool:
-        stored = list(pool.map(one, DAILY_TABLES))
+    try:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_REFRESHES) as pool:
+            stored = list(pool.map(one, DAILY_TABLES))
+    finally:
+        for both in shared:
+            both.unpersist()
     return dict(zip(DAILY_TABLES, stored))
 
 
