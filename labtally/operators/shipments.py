@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.functions import is_true, non_blank
+from labtally.functions import is_true, non_blank, trimmed
 from labtally.operators import GRAIN
-from labtally.operators.accounts import drop_excluded_accounts
+from labtally.operators.accounts import drop_excluded_accounts, excluded_account_keys
 
 CASE = "case_number"
 
@@ -87,6 +87,65 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     )
 
 
+def shipment_daily_profiles(shipped: DataFrame, accounts: DataFrame,
+                            floor: dt.date = settings.REPORTING_FLOOR,
+                            segments=settings.EXCLUDED_SEGMENTS) -> tuple[DataFrame, DataFrame]:
+    """:func:`shipment_daily` for both profiles from one pass over the facts.
+
+    Instead of dropping excluded accounts, each row is flagged by a left join
+    with the distinct excluded keys; every per-case flag is then taken twice,
+    over all rows (board) and over rows of other accounts (operations).
+    Returns ``(ops, board)``, each with :func:`shipment_daily`'s columns; a
+    group whose rows are all excluded is absent from ``ops``.
+    """
+    keys = excluded_account_keys(accounts, segments).distinct().withColumn("_excluded", F.lit(True))
+    rows = (shipped.where((F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2"))
+            .select(*GRAIN, CASE, "account_id", "is_shipped_case", "is_on_time_delivery",
+                    "tat_business_days", "is_remake", "remake_fault"))
+    rows = rows.join(keys, trimmed(rows["account_id"]) == keys["_excluded_account"], "left")
+    kept = ~is_true("_excluded")
+    shipped_row = is_true("is_shipped_case")
+    remake_row = is_true("is_remake")
+    tat = F.col("tat_business_days")
+    flags = {
+        "_otd": shipped_row,
+        "_on_time": shipped_row & is_true("is_on_time_delivery"),
+        "_remake": remake_row,
+        "_lab": remake_row & lab_fault_substring(F.col("remake_fault")),
+    }
+    aggs = []
+    for prefix, keep in (("b", F.lit(True)), ("o", kept)):
+        aggs += [F.bool_or(keep & cond).alias(f"{prefix}{name}") for name, cond in flags.items()]
+        aggs += [F.count(F.when(keep, tat)).alias(f"{prefix}_tat_rows"),
+                 F.sum(F.when(keep, tat)).alias(f"{prefix}_tat_sum"),
+                 F.count_if(keep).alias(f"{prefix}_rows")]
+    per_case = rows.groupBy(*GRAIN, CASE).agg(*aggs)
+    has_case = F.col(CASE).isNotNull()
+    sums = []
+    for prefix in ("b", "o"):
+        c = lambda name: F.col(f"{prefix}{name}")
+        otd_case = c("_otd") & non_blank(CASE)
+        sums += [
+            F.count_if(otd_case).alias(f"{prefix}_otd_shipped"),
+            F.count_if(otd_case & c("_on_time")).alias(f"{prefix}_on_time"),
+            F.sum(c("_tat_rows")).alias(f"{prefix}_tat_rows"),
+            F.count_if(has_case & (c("_tat_rows") > 0)).alias(f"{prefix}_tat_cases"),
+            F.sum(c("_tat_sum")).alias(f"{prefix}_tat_sum"),
+            F.count_if(has_case & (c("_rows") > 0)).alias(f"{prefix}_remake_shipped"),
+            F.count_if(has_case & (c("_rows") > 0) & c("_remake")).alias(f"{prefix}_remakes"),
+            F.count_if(has_case & (c("_rows") > 0) & c("_lab")).alias(f"{prefix}_lab_fault"),
+            F.sum(c("_rows")).alias(f"{prefix}_rows"),
+        ]
+    daily = per_case.groupBy(*GRAIN).agg(*sums)
+    measures = ("otd_shipped", "on_time", "tat_rows", "tat_cases", "tat_sum",
+                "remake_shipped", "remakes", "lab_fault")
+
+    def profile(prefix: str) -> DataFrame:
+        return (daily.where(F.col(f"{prefix}_rows") > 0)
+                .select(*GRAIN, *[F.col(f"{prefix}_{m}").alias(m) for m in measures]))
+    return profile("o"), profile("b")
+
+
 def otd_daily(shipped: DataFrame, accounts: DataFrame | None = None,
               floor: dt.date = settings.REPORTING_FLOOR,
               segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
@@ -147,7 +206,11 @@ def ratio_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     """The on-time, turnaround and remake tables side by side, one row per key
     present in any of them, NULL where a table lacks the key.  With
     ``accounts`` these are the operations tables, without the board tables."""
-    daily = shipment_daily(shipped, accounts, floor, segments)
+    return ratio_columns(shipment_daily(shipped, accounts, floor, segments))
+
+
+def ratio_columns(daily: DataFrame) -> DataFrame:
+    """Combined rows with NULL measures where a table lacks the key."""
     in_otd = F.col("otd_shipped") > 0
     in_tat = F.col("tat_rows") > 0
     return daily.select(

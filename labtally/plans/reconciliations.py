@@ -11,7 +11,7 @@ from labtally import settings
 from labtally.functions import month_start, non_blank, ratio, trimmed
 from labtally.operators import GRAIN, bookings, invoices, metrics, modes, reconcile, shipments, tabs
 from labtally.operators import targets as target_ops
-from labtally.plans.scorecards import _ratio_part, scorecard_parts
+from labtally.plans.scorecards import scorecard_parts
 from labtally.sources import LabTables
 
 FLOOR = settings.REPORTING_FLOOR
@@ -110,9 +110,12 @@ def recon_profiles(spark: SparkSession, root: str, start: dt.date = START, end:
                    floor: dt.date = FLOOR) -> DataFrame:
     """Per tab, what leaving University accounts out does to cases and ratios."""
     t = LabTables(spark, root)
+    ops, board = shipments.shipment_daily_profiles(t.shipped_cases, t.accounts, floor)
+    parts = {name: shipments.ratio_columns(daily).select("report_date", L2, *metrics.COUNT_MEASURES)
+             for name, daily in (("ops", ops), ("board", board))}
 
     def card(profile: str) -> DataFrame:
-        sums = metrics.period_sums([_ratio_part(t, profile, floor)], t.tabs, start, end)
+        sums = metrics.period_sums([parts[profile]], t.tabs, start, end)
         ratios = metrics.with_ratios(sums).withColumn("shipped_cases", F.col("otd_shipped").cast("double"))
         pairs = [F.struct(F.lit(i).alias("_order"), F.lit(m).alias("measure"),
                           F.col(m).cast("double").alias(f"{profile}_value"))

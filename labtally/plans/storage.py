@@ -157,15 +157,16 @@ def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | N
                 sort_by_date: bool = False) -> dict[str, DataFrame]:
     """Refresh every daily table; independent tables run as concurrent jobs.
 
-    The six shipment tables come from two passes over the shipment facts (one
-    per profile), each persisted once and projected three ways, instead of six
-    scans of the largest table.
+    The six shipment tables come from one pass over the shipment facts that
+    yields both profiles, persisted and projected three ways each, instead of
+    six scans of the largest table.
     """
     t = LabTables(spark, root)
     shared = []
     frames: dict[str, DataFrame] = {}
-    for profile, accounts in (("ops", t.accounts), ("board", None)):
-        both = shipments.shipment_daily(t.shipped_cases, accounts, floor).persist()
+    passes = shipments.shipment_daily_profiles(t.shipped_cases, t.accounts, floor)
+    for profile, both in zip(("ops", "board"), passes):
+        both = both.persist()
         shared.append(both)
         frames[f"otd_daily_{profile}"] = shipments.otd_columns(both)
         frames[f"tat_daily_{profile}"] = shipments.tat_columns(both)

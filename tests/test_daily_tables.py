@@ -42,3 +42,15 @@ def test_declared_schema_of_stored_tables(spark, sf0001, name):
     built = daily.DAILY_TABLES[name](spark, sf0001).schema
     declared = spark.createDataFrame([], daily.DAILY_SCHEMAS[name]).schema
     assert [(f.name, f.dataType) for f in built.fields] == [(f.name, f.dataType) for f in declared.fields]
+
+
+@pytest.mark.parametrize("root", ["odd", "sf0001"])
+def test_one_pass_for_both_profiles_equals_separate_passes(spark, root, request):
+    from labtally.operators import shipments
+    from labtally.sources import LabTables
+    t = LabTables(spark, request.getfixturevalue(root))
+    ops, board = shipments.shipment_daily_profiles(t.shipped_cases, t.accounts)
+    for got, accounts in ((ops, t.accounts), (board, None)):
+        want = shipments.shipment_daily(t.shipped_cases, accounts)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -94,8 +94,14 @@ def as_map(df, *cols):
 def test_daily_tables_equal_brute_force(spark, rows, accounts):
     shipped = spark.createDataFrame([r + (T0,) for r in rows], SHIPPED_CASES)
     acct = spark.createDataFrame([(a, "name", s, T0) for a, s in accounts], ACCOUNTS)
+    one_pass = dict(zip((True, False), shipments.shipment_daily_profiles(shipped, acct)))
     for ops in (True, False):
         a = acct if ops else None
+        assert as_map(shipments.otd_columns(one_pass[ops]), "shipped_case_count", "on_time_case_count") \
+            == brute_otd(rows, accounts, ops)
+        assert as_map(shipments.remake_columns(one_pass[ops]), "shipped_case_count", "remake_case_count",
+                      "lab_fault_remake_count") == brute_remake(rows, accounts, ops)
+        assert as_map(shipments.tat_columns(one_pass[ops]), "case_count", "tat_sum") == brute_tat(rows, accounts, ops)
         assert as_map(shipments.otd_daily(shipped, a), "shipped_case_count", "on_time_case_count") \
             == brute_otd(rows, accounts, ops)
         assert as_map(shipments.tat_daily(shipped, a), "case_count", "tat_sum") == brute_tat(rows, accounts, ops)
