@@ -87,16 +87,21 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     )
 
 
-def shipment_daily_profiles(shipped: DataFrame, accounts: DataFrame,
-                            floor: dt.date = settings.REPORTING_FLOOR,
-                            segments=settings.EXCLUDED_SEGMENTS) -> tuple[DataFrame, DataFrame]:
-    """:func:`shipment_daily` for both profiles from one pass over the facts.
+PROFILE_PREFIX = {"ops": "o", "board": "b"}
+_COMBINED = ("otd_shipped", "on_time", "tat_rows", "tat_cases", "tat_sum",
+             "remake_shipped", "remakes", "lab_fault")
+
+
+def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
+                        floor: dt.date = settings.REPORTING_FLOOR,
+                        segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
+    """:func:`shipment_daily` for both profiles side by side, from one pass.
 
     Instead of dropping excluded accounts, each row is flagged by a left join
     with the distinct excluded keys; every per-case flag is then taken twice,
-    over all rows (board) and over rows of other accounts (operations).
-    Returns ``(ops, board)``, each with :func:`shipment_daily`'s columns; a
-    group whose rows are all excluded is absent from ``ops``.
+    over all rows (board, columns ``b_*``) and over rows of other accounts
+    (operations, ``o_*``).  ``profile_rows`` splits the result; persist this
+    frame, not the splits, when both are used.
     """
     keys = excluded_account_keys(accounts, segments).distinct().withColumn("_excluded", F.lit(True))
     rows = (shipped.where((F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2"))
@@ -136,14 +141,24 @@ def shipment_daily_profiles(shipped: DataFrame, accounts: DataFrame,
             F.count_if(has_case & (c("_rows") > 0) & c("_lab")).alias(f"{prefix}_lab_fault"),
             F.sum(c("_rows")).alias(f"{prefix}_rows"),
         ]
-    daily = per_case.groupBy(*GRAIN).agg(*sums)
-    measures = ("otd_shipped", "on_time", "tat_rows", "tat_cases", "tat_sum",
-                "remake_shipped", "remakes", "lab_fault")
-
-    def profile(prefix: str) -> DataFrame:
-        return (daily.where(F.col(f"{prefix}_rows") > 0)
-                .select(*GRAIN, *[F.col(f"{prefix}_{m}").alias(m) for m in measures]))
-    return profile("o"), profile("b")
+    return per_case.groupBy(*GRAIN).agg(*sums)
+
+
+def profile_rows(both: DataFrame, profile: str) -> DataFrame:
+    """One profile's rows of :func:`shipment_daily_both`, with
+    :func:`shipment_daily`'s columns; a group whose rows all belong to
+    excluded accounts is absent from 'ops'."""
+    p = PROFILE_PREFIX[profile]
+    return (both.where(F.col(f"{p}_rows") > 0)
+            .select(*GRAIN, *[F.col(f"{p}_{m}").alias(m) for m in _COMBINED]))
+
+
+def shipment_daily_profiles(shipped: DataFrame, accounts: DataFrame,
+                            floor: dt.date = settings.REPORTING_FLOOR,
+                            segments=settings.EXCLUDED_SEGMENTS) -> tuple[DataFrame, DataFrame]:
+    """``(ops, board)`` :func:`shipment_daily` tables from one pass."""
+    both = shipment_daily_both(shipped, accounts, floor, segments)
+    return profile_rows(both, "ops"), profile_rows(both, "board")
 
 
 def otd_daily(shipped: DataFrame, accounts: DataFrame | None = None,

@@ -164,13 +164,13 @@ def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | N
     t = LabTables(spark, root)
     shared = []
     frames: dict[str, DataFrame] = {}
-    passes = shipments.shipment_daily_profiles(t.shipped_cases, t.accounts, floor)
-    for profile, both in zip(("ops", "board"), passes):
-        both = both.persist()
-        shared.append(both)
-        frames[f"otd_daily_{profile}"] = shipments.otd_columns(both)
-        frames[f"tat_daily_{profile}"] = shipments.tat_columns(both)
-        frames[f"remake_daily_{profile}"] = shipments.remake_columns(both)
+    combined = shipments.shipment_daily_both(t.shipped_cases, t.accounts, floor).persist()
+    shared.append(combined)
+    for profile in ("ops", "board"):
+        rows = shipments.profile_rows(combined, profile)
+        frames[f"otd_daily_{profile}"] = shipments.otd_columns(rows)
+        frames[f"tat_daily_{profile}"] = shipments.tat_columns(rows)
+        frames[f"remake_daily_{profile}"] = shipments.remake_columns(rows)
 
     def one(name: str) -> DataFrame:
         daily = frames[name] if name in frames else DAILY_TABLES[name](spark, root, floor)
