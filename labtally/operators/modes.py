@@ -27,8 +27,12 @@ MODE = "analog_digital"
 
 
 def case_modes(cases: DataFrame) -> DataFrame:
-    """Distinct (case_number, analog_digital) pairs; repeated master rows collapse."""
-    return cases.select(CASE, MODE).distinct()
+    """Distinct (case_number, analog_digital) pairs; repeated master rows collapse.
+
+    The master is hash-partitioned by case number before the distinct, so the
+    distinct and the join with the facts share that one shuffle (master rows
+    repeat rarely, so little is lost by not deduplicating before it)."""
+    return cases.select(CASE, MODE).repartition(CASE).distinct()
 
 
 def _with_modes(per_case: DataFrame, cases: DataFrame) -> DataFrame:
