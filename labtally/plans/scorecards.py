@@ -54,7 +54,7 @@ def scorecard_parts(t: LabTables, profile: str = "ops", floor: dt.date = FLOOR)
 
 def scorecard_frame(t: LabTables, start: dt.date, end: dt.date, profile: str = "ops",
                     floor: dt.date = FLOOR) -> DataFrame:
-    """All measures and ratios per tab for one period, in tab order."""
+    """All measures and ratios per tab for one period (one row per tabs row)."""
     sums = metrics.period_sums(scorecard_parts(t, profile, floor), t.tabs, start, end)
     return metrics.with_ratios(sums)
 
