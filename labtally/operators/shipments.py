@@ -87,28 +87,19 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     )
 
 
-PROFILE_PREFIX = {"ops": "o", "board": "b"}
 _COMBINED = ("otd_shipped", "on_time", "tat_rows", "tat_cases", "tat_sum",
              "remake_shipped", "remakes", "lab_fault")
 
 
-def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
-                        floor: dt.date = settings.REPORTING_FLOOR,
-                        segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
-    """:func:`shipment_daily` for both profiles side by side, from one pass.
+def daily_all_and_subset(rows: DataFrame, subset: Column) -> DataFrame:
+    """:func:`shipment_daily`'s measures twice from one aggregation: over all
+    ``rows`` (columns ``all_*``) and over the rows where ``subset`` holds
+    (``sub_*``), plus the row counts ``all_rows`` and ``sub_rows``.
 
-    Instead of dropping excluded accounts, each row is flagged by a left join
-    with the distinct excluded keys; every per-case flag is then taken twice,
-    over all rows (board, columns ``b_*``) and over rows of other accounts
-    (operations, ``o_*``).  ``profile_rows`` splits the result; persist this
-    frame, not the splits, when both are used.
+    ``rows`` are shipment rows already past the floor with a non-blank L2.
+    Every per-case flag is taken over both row sets, so one shuffle of the facts
+    serves two variants of the daily tables.  Split with :func:`variant_rows`.
     """
-    keys = excluded_account_keys(accounts, segments).distinct().withColumn("_excluded", F.lit(True))
-    rows = (shipped.where((F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2"))
-            .select(*GRAIN, CASE, "account_id", "is_shipped_case", "is_on_time_delivery",
-                    "tat_business_days", "is_remake", "remake_fault"))
-    rows = rows.join(keys, trimmed(rows["account_id"]) == keys["_excluded_account"], "left")
-    kept = ~is_true("_excluded")
     shipped_row = is_true("is_shipped_case")
     remake_row = is_true("is_remake")
     tat = F.col("tat_business_days")
@@ -119,7 +110,7 @@ def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
         "_lab": remake_row & lab_fault_substring(F.col("remake_fault")),
     }
     aggs = []
-    for prefix, keep in (("b", F.lit(True)), ("o", kept)):
+    for prefix, keep in (("all", F.lit(True)), ("sub", F.coalesce(subset, F.lit(False)))):
         aggs += [F.bool_or(keep & cond).alias(f"{prefix}{name}") for name, cond in flags.items()]
         aggs += [F.count(F.when(keep, tat)).alias(f"{prefix}_tat_rows"),
                  F.sum(F.when(keep, tat)).alias(f"{prefix}_tat_sum"),
@@ -127,30 +118,65 @@ def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
     per_case = rows.groupBy(*GRAIN, CASE).agg(*aggs)
     has_case = F.col(CASE).isNotNull()
     sums = []
-    for prefix in ("b", "o"):
-        c = lambda name: F.col(f"{prefix}{name}")
+    for prefix in ("all", "sub"):
+        def c(name: str, prefix: str = prefix) -> Column:
+            return F.col(f"{prefix}{name}")
         otd_case = c("_otd") & non_blank(CASE)
+        present = has_case & (c("_rows") > 0)
         sums += [
             F.count_if(otd_case).alias(f"{prefix}_otd_shipped"),
             F.count_if(otd_case & c("_on_time")).alias(f"{prefix}_on_time"),
             F.sum(c("_tat_rows")).alias(f"{prefix}_tat_rows"),
             F.count_if(has_case & (c("_tat_rows") > 0)).alias(f"{prefix}_tat_cases"),
             F.sum(c("_tat_sum")).alias(f"{prefix}_tat_sum"),
-            F.count_if(has_case & (c("_rows") > 0)).alias(f"{prefix}_remake_shipped"),
-            F.count_if(has_case & (c("_rows") > 0) & c("_remake")).alias(f"{prefix}_remakes"),
-            F.count_if(has_case & (c("_rows") > 0) & c("_lab")).alias(f"{prefix}_lab_fault"),
+            F.count_if(present).alias(f"{prefix}_remake_shipped"),
+            F.count_if(present & c("_remake")).alias(f"{prefix}_remakes"),
+            F.count_if(present & c("_lab")).alias(f"{prefix}_lab_fault"),
             F.sum(c("_rows")).alias(f"{prefix}_rows"),
         ]
     return per_case.groupBy(*GRAIN).agg(*sums)
 
 
+def variant_rows(both: DataFrame, prefix: str) -> DataFrame:
+    """One variant ('all' or 'sub') of :func:`daily_all_and_subset`, with
+    :func:`shipment_daily`'s columns; groups without rows in it are absent."""
+    return (both.where(F.col(f"{prefix}_rows") > 0)
+            .select(*GRAIN, *[F.col(f"{prefix}_{m}").alias(m) for m in _COMBINED]))
+
+
+def floor_rows(shipped: DataFrame, floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
+    """Shipment rows every shipment daily table starts from: on or after the
+    floor with a non-blank L2, narrowed to the columns the tables read."""
+    return (shipped.where((F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2"))
+            .select(*GRAIN, CASE, "account_id", "is_shipped_case", "is_on_time_delivery",
+                    "tat_business_days", "is_remake", "remake_fault", "loaded_at"))
+
+
+# Which variant of the two-way pass each profile is.
+PROFILE_VARIANT = {"ops": "sub", "board": "all"}
+
+
+def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
+                        floor: dt.date = settings.REPORTING_FLOOR,
+                        segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
+    """:func:`shipment_daily` for both profiles side by side, from one pass.
+
+    Instead of dropping excluded accounts, each row is flagged by a left join
+    with the distinct excluded keys: the board profile is all rows, the
+    operations profile the rows of other accounts.  ``profile_rows`` splits
+    the result; persist this frame, not the splits, when both are used.
+    """
+    keys = excluded_account_keys(accounts, segments).distinct().withColumn("_excluded", F.lit(True))
+    rows = floor_rows(shipped, floor)
+    rows = rows.join(keys, trimmed(rows["account_id"]) == keys["_excluded_account"], "left")
+    return daily_all_and_subset(rows, ~is_true("_excluded"))
+
+
 def profile_rows(both: DataFrame, profile: str) -> DataFrame:
     """One profile's rows of :func:`shipment_daily_both`, with
     :func:`shipment_daily`'s columns; a group whose rows all belong to
     excluded accounts is absent from 'ops'."""
-    p = PROFILE_PREFIX[profile]
-    return (both.where(F.col(f"{p}_rows") > 0)
-            .select(*GRAIN, *[F.col(f"{p}_{m}").alias(m) for m in _COMBINED]))
+    return variant_rows(both, PROFILE_VARIANT[profile])
 
 
 def shipment_daily_profiles(shipped: DataFrame, accounts: DataFrame,

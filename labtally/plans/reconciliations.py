@@ -11,6 +11,7 @@ from labtally import settings
 from labtally.functions import month_start, non_blank, ratio, trimmed
 from labtally.operators import GRAIN, bookings, invoices, metrics, modes, reconcile, shipments, tabs
 from labtally.operators import targets as target_ops
+from labtally.operators.accounts import drop_excluded_accounts
 from labtally.plans.scorecards import scorecard_parts
 from labtally.sources import LabTables
 
@@ -209,30 +210,49 @@ def restated_months(spark: SparkSession, root: str, first_month: dt.date = FLOOR
     """Each tab's operations ratios per month as they stood when the month
     closed (rows that arrived by its last day, UTC) against the figures from
     all rows today, so the effect of late shipment rows is visible.  One row
-    per tab, month and judged metric; ``diff`` = current - closed."""
+    per tab, month and judged metric; ``diff`` = current - closed.
+
+    Both variants come from one pass over the facts: the per-case flags are
+    taken over all rows and over the rows that had arrived by month close.
+    """
     t = LabTables(spark, root)
     lo, hi = first_month.replace(day=1), last_month.replace(day=1)
-    facts = (t.shipped_cases.where(F.col("report_date") >= F.lit(lo))
-             .where(F.col("report_date") < F.add_months(F.lit(hi), 1)))
+    rows = (shipments.floor_rows(t.shipped_cases, floor)
+            .where((F.col("report_date") >= F.lit(lo)) & (F.col("report_date") < F.add_months(F.lit(hi), 1))))
+    rows = drop_excluded_accounts(rows, t.accounts)
     arrived = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int"))
-    closed_facts = facts.where(arrived <= F.last_day("report_date"))
-
-    def monthly(rows: DataFrame, suffix: str) -> DataFrame:
-        daily = shipments.ratio_daily(rows, t.accounts, floor)
-        per_l2 = (daily.groupBy(month_start("report_date").alias("report_month"), "business_unit_l2")
-                  .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
-        per_tab = (tabs.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month")
-                   .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
-        return target_ops.judged_long(metrics.with_ratios(per_tab), ["tab", "report_month"]) \
-            .withColumnRenamed("value", f"{suffix}_value")
+    both = shipments.daily_all_and_subset(rows, arrived <= F.last_day("report_date"))
+
+    # Both variants stay in one frame all the way to the ratios, so the facts
+    # are scanned and shuffled once.  A measure counts only where its table
+    # has the key, as in the daily tables.
+    def present(v: str, m: str):
+        table_has_key = {"otd_shipped": F.col(f"{v}_otd_shipped") > 0, "on_time": F.col(f"{v}_otd_shipped") > 0,
+                         "tat_cases": F.col(f"{v}_tat_rows") > 0, "tat_sum": F.col(f"{v}_tat_rows") > 0}
+        return F.when(table_has_key.get(m, F.col(f"{v}_rows") > 0), F.col(f"{v}_{m}")).alias(f"{v}_{m}")
+    columns = [f"{v}_{m}" for v in ("sub", "all") for m in metrics.COUNT_MEASURES]
+    daily = both.select("report_date", "business_unit_l2",
+                        *[present(v, m) for v in ("sub", "all") for m in metrics.COUNT_MEASURES])
+    per_l2 = (daily.groupBy(month_start("report_date").alias("report_month"), "business_unit_l2")
+              .agg(*[F.sum(c).alias(c) for c in columns]))
+    per_tab = (tabs.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month")
+               .agg(*[F.sum(c).alias(c) for c in columns]))
+
+    def ratios(v: str) -> dict:
+        c = lambda m: F.col(f"{v}_{m}")
+        return {"otd": ratio(c("on_time"), c("otd_shipped")),
+                "quality": F.lit(1.0) - ratio(c("lab_fault"), c("remake_shipped")),
+                "tat": ratio(c("tat_sum"), c("tat_cases")),
+                "remake": ratio(c("remakes"), c("remake_shipped"))}
+    closed, current = ratios("sub"), ratios("all")
+    pairs = [F.struct(F.lit(m).alias("metric"), closed[m].alias("closed_value"),
+                      current[m].alias("current_value")) for m in settings.JUDGED_METRICS]
+    long = per_tab.select("tab", "report_month", F.inline(F.array(*pairs)))
 
     months = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")))
-    frame = t.tabs.select("tab_order", "tab").withColumn("report_month", months)
     order = F.posexplode(F.array(*[F.lit(m) for m in settings.JUDGED_METRICS])).alias("_metric_order", "metric")
-    frame = frame.select("*", order)
-    keys = ["tab", "report_month", "metric"]
-    out = (frame.join(monthly(closed_facts, "closed").drop("_metric_order"), keys, "left")
-           .join(monthly(facts, "current").drop("_metric_order"), keys, "left"))
+    frame = t.tabs.select("tab_order", "tab").withColumn("report_month", months).select("*", order)
+    out = frame.join(long, ["tab", "report_month", "metric"], "left")
     return (out.withColumn("diff", F.col("current_value") - F.col("closed_value"))
             .orderBy("tab_order", "report_month", "_metric_order")
             .select("tab_order", "tab", "report_month", "metric", "closed_value", "current_value", "diff"))
