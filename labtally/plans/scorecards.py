@@ -82,9 +82,7 @@ def served_scorecard(spark: SparkSession, tabs: DataFrame, start: dt.date, end:
     """The scorecard read from the stored daily tables (see
     ``storage.refresh_daily_tables``) instead of the facts: only the period's
     month partitions are read, so the cost follows the period, not the history."""
-    parts = [_renamed(stored_daily_table(spark, name, start, end, out_dir), **names)
-             for name, names in STORED_SOURCES[profile].items()]
-    sums = metrics.period_sums(parts, tabs, start, end)
+    sums = metrics.period_sums(stored_parts(spark, profile, start, end, out_dir), tabs, start, end)
     return metrics.with_ratios(sums).select(*SCORECARD_COLUMNS).orderBy("tab_order")
 
 
@@ -189,10 +187,23 @@ def kpi_tat(spark: SparkSession, root: str, start: dt.date = START, end: dt.date
     return out.withColumnRenamed("tat_cases", "case_count")
 
 
-def _windowed(t: LabTables, as_of: dt.date, ranges, profile: str, floor: dt.date) -> DataFrame:
+def stored_parts(spark: SparkSession, profile: str, start: dt.date | None, end: dt.date | None,
+                 daily_store: str | None) -> list[DataFrame]:
+    """A profile's daily sources read from the stored daily tables, limited to
+    a date range (month partitions pruned, dates pushed into the scan)."""
+    return [_renamed(stored_daily_table(spark, name, start, end, daily_store), **names)
+            for name, names in STORED_SOURCES[profile].items()]
+
+
+def _windowed(t: LabTables, as_of: dt.date, ranges, profile: str, floor: dt.date,
+              daily_store: str | None = None) -> DataFrame:
     windows = periods.scorecard_windows(t.holidays, as_of, ranges)
-    sums = metrics.period_sums(scorecard_parts(t, profile, floor), t.tabs,
-                               windows=windows, range_names=ranges)
+    if daily_store is None:
+        parts = scorecard_parts(t, profile, floor)
+    else:
+        lo, hi = periods.outer_bounds(windows)
+        parts = stored_parts(t.spark, profile, lo, hi, daily_store)
+    sums = metrics.period_sums(parts, t.tabs, windows=windows, range_names=ranges)
     return metrics.with_ratios(sums)
 
 
@@ -235,12 +246,16 @@ PRIOR_TARGET_RANGE = {"day_prior": "day", "prior_month": "month"}
 
 
 def scorecard_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                    floor: dt.date = FLOOR, out_dir: str | None = None) -> DataFrame:
+                    floor: dt.date = FLOOR, out_dir: str | None = None,
+                    daily_store: str | None = None) -> DataFrame:
     """The dashboard job: every tab, range and ratio metric as of a date with
-    cut point and status.  Stored as table ``scorecard_as_of``."""
+    cut point and status.  Stored as table ``scorecard_as_of``.
+
+    With ``daily_store`` (the output root of ``storage.refresh_daily_tables``)
+    the figures are read from the stored daily tables instead of the facts."""
     t = LabTables(spark, root)
     ranges = settings.RANGE_NAMES + settings.PRIOR_RANGE_NAMES
-    card = _windowed(t, as_of, ranges, "ops", floor)
+    card = _windowed(t, as_of, ranges, "ops", floor, daily_store)
     target_range = F.coalesce(F.create_map(*[x for k, v in PRIOR_TARGET_RANGE.items()
                                               for x in (F.lit(k), F.lit(v))])[F.col("range_name")],
                               F.col("range_name"))

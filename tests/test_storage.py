@@ -93,3 +93,13 @@ def test_served_scorecard_equals_the_scorecard_from_facts(spark, odd, tmp_path):
         direct = scorecards.scorecard_frame(LabTables(spark, odd), dt.date(2026, 5, 1), dt.date(2026, 5, 31),
                                             profile).select(*scorecards.SCORECARD_COLUMNS)
         assert served.exceptAll(direct).count() == 0 and direct.exceptAll(served).count() == 0
+
+
+def test_dashboard_job_from_stored_tables_equals_from_facts(spark, odd, tmp_path):
+    from labtally.plans import scorecards
+    store = str(tmp_path / "store")
+    storage.refresh_daily_tables(spark, odd, out_dir=store)
+    from_facts = scorecards.scorecard_as_of(spark, odd, out_dir=str(tmp_path / "a"))
+    served = scorecards.scorecard_as_of(spark, odd, out_dir=str(tmp_path / "b"), daily_store=store)
+    assert served.count() == 280
+    assert served.exceptAll(from_facts).count() == 0 and from_facts.exceptAll(served).count() == 0
