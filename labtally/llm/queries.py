@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import byte_pairs, line_dedup, quality, simhash, toxicity, word_index
+from labtally.llm import (
+    byte_pairs,
+    line_dedup,
+    paragraphs,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    top_k,
+    toxicity,
+    word_index,
+)
 from labtally.llm.labelled import fold, training_texts
 
 
@@ -69,3 +80,32 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     found = quality.score(docs, quality.fit(training))
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document covered by 200-byte strings that also start elsewhere, and the digest of the rest."""
+    kept = substrings.remove_repeated(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", digest("kept").alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, components in steps of 1/256."""
+    rows = table(spark, root, "embeddings").where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return top_k.nearest(vectors, vectors.where("id % 50 = 0"))
+
+
+def masked_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document before and after masking personal data, encoding only what masking touched."""
+    docs = table(spark, root, "documents").withColumn("text", F.coalesce("text", F.lit("")))
+    find = F.udf(token_counts.personal_data, token_counts.EDIT, useArrow=True)
+    trees = token_counts.build_trees(docs.withColumn("edits", find("text")), byte_pairs.rank_file(),
+                                     keep=("doc_id", "text", "edits"))
+    return (token_counts.recount(trees, byte_pairs.rank_file())
+            .select("doc_id", "n_before", "n_edits", "n_tokens", "n_encoded"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share passages with others, what each would lose, and where it is kept."""
+    return paragraphs.shared_passages(table(spark, root, "documents"))
