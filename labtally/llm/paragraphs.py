@@ -25,7 +25,7 @@ from labtally.llm.storage import stored
 
 SHINGLE, WORDS, REACH = 5, 24, 27
 SHINGLES = WORDS - SHINGLE + 1
-CELL, ROWS_PER_SHARD = 4_096, 50_000
+CELL, ROWS_PER_SHARD, SMALL = 4_096, 50_000, 8
 _HASH = HashFamily(3)
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
@@ -141,12 +141,43 @@ def similar(sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray
     return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
+def _close_pairs(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """For which rows the two sorted paragraphs are that similar."""
+    out = np.zeros(len(left), bool)
+    for at in range(0, len(left), 8_192):
+        a, b = left[at:at + 8_192], right[at:at + 8_192]
+        new_a, new_b = (np.c_[np.ones(len(x), bool), x[:, 1:] != x[:, :-1]] for x in (a, b))
+        shared = ((a[:, :, None] == b[:, None, :]) & new_a[:, :, None] & new_b[:, None, :]).sum(axis=(1, 2))
+        out[at:at + 8_192] = shared >= similarity * (new_a.sum(axis=1) + new_b.sum(axis=1) - shared) - 1e-9
+    return out
+
+
+def group_links(groups: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of links that connect what is similar in each group; rows come in group order.
+
+    Small groups are compared pair by pair, all groups at once.
+    """
+    edges = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True]) if len(groups) else np.zeros(1, np.int64)
+    sizes, found = np.diff(edges), [np.empty((2, 0), np.int64)]
+    small = np.flatnonzero(np.repeat(sizes, sizes) <= SMALL)
+    for step in range(1, SMALL):
+        left = small[small + step < len(groups)]
+        left = left[groups[left] == groups[left + step]]
+        left = left[_close_pairs(sets[left], sets[left + step], similarity)]
+        found.append(np.stack([left, left + step]))
+    for at in np.flatnonzero(sizes > SMALL).tolist():
+        found.append(np.stack(similar(sets[edges[at]:edges[at + 1]], similarity)) + edges[at])
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _links(docs: DataFrame, found: DataFrame, n_bands: int, similarity: float) -> DataFrame:
     """Links (a, b) between different contents."""
     value = F.posexplode(F.array(*[f"band{i}" for i in range(n_bands)])).alias("band", "value")
     keys = found.select("content", "doc_id", "first_word", value)
-    mixed = stored(keys.groupBy("band", "value").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-                   .where("low < high").select("band", "value"), "mixed-bands")
+    # Neighbouring paragraphs overlap, so contents that meet within one document only are no news.
+    mixed = stored(keys.groupBy("band", "value")
+                   .agg(*[f(x).alias(f"{f.__name__}_{x}") for f in (F.min, F.max) for x in ("content", "doc_id")])
+                   .where("min_content < max_content and min_doc_id < max_doc_id").select("band", "value"), "mixed-bands")
     members = stored(keys.join(mixed, ["band", "value"]).groupBy("band", "value", "content")
                      .agg(F.min(F.struct("doc_id", "first_word")).alias("at")), "band-members")
     runs = _word_runs(docs, members.groupBy("content").agg(F.min("at").alias("at")).select("content", "at.*"))
@@ -162,11 +193,7 @@ def _links(docs: DataFrame, found: DataFrame, n_bands: int, similarity: float) -
         shard = shard.sort_by("cell")
         cell, content = shard["cell"].to_numpy(), shard["content"].to_numpy()
         sets = np.frombuffer(b"".join(shard["runs"].to_pylist()), np.uint64).reshape(len(cell), -1)
-        edges, found = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True]), []
-        for first, last in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if last - first > 1:
-                found.append(np.stack(similar(sets[first:last], similarity)) + first)
-        a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        a, b = group_links(cell, sets, similarity)
         return pa.table({"a": content[a], "b": content[b]})
 
     return (cells.withColumn("shard", F.pmod("cell", F.lit(shards))).groupBy("shard").applyInArrow(link, "a long, b long"))
