@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from labtally.llm.batches import chunks
 
 TRAINING_DOCUMENTS = 40_000
-PRIOR_WEIGHT = 50_000.0
+PRIOR_SHARE = 0.02  # weight of the prior against the counts themselves
 LEAST_DOCUMENTS = 4
 LEAST_Z = 3.0
 MOST_WORDS = 50_000
@@ -113,11 +113,11 @@ def word_scores(training: DataFrame) -> tuple[dict[str, float], float]:
     counts = (training.select("text", "label").mapInArrow(count, "word string, toxic long, other long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     n_toxic, n_other = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("other")).first())
-    prior = (F.col("toxic") + F.col("other")) * F.lit(PRIOR_WEIGHT / max(1, n_toxic + n_other))
+    prior, weight = (F.col("toxic") + F.col("other")) * PRIOR_SHARE, (n_toxic + n_other) * PRIOR_SHARE
 
     def log_odds(count: str, total: int):
         used = F.col(count) + prior
-        return F.log(used / (total + PRIOR_WEIGHT - used))
+        return F.log(used / (total + weight - used))
 
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
     telling = (counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS)

@@ -84,6 +84,8 @@ def find_windows(postings: np.ndarray, counts: np.ndarray, windows: np.ndarray,
     window = np.repeat(np.arange(len(alive)), sizes)
     within = np.arange(len(window)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     start = postings[np.repeat(starts[rarest], sizes) + within] - order[window, 0]
+    shifts = np.arange(-slop, slop + 1)  # the rarest term may be out of place too
+    window, start = np.repeat(window, len(shifts)), (start[:, None] + shifts).ravel()
     span = int(postings.max(initial=0)) + 2 * GAP
     keys = np.repeat(np.arange(len(counts)), counts) * span + postings
     for step in range(1, windows.shape[1]):
