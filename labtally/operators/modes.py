@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
@@ -40,29 +40,41 @@ def _with_modes(per_case: DataFrame, cases: DataFrame) -> DataFrame:
     return per_case.join(case_modes(cases), CASE, "left")
 
 
-def health_by_mode(shipped: DataFrame, cases: DataFrame,
-                   floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
-    """Case health per day, unit and mode: distinct cases shipped, on time,
-    remade and remade for exactly 'Lab Fault', and the row-level mean turnaround.
-
-    Rows need a non-blank L1; L2, the shipped flag and the account are not tested.
-    """
+def _case_health(shipped: DataFrame, floor: dt.date) -> DataFrame:
+    """Per day, unit and case: what its rows say.  Rows need a non-blank L1;
+    L2, the shipped flag and the account are not tested."""
     rows = shipped.where(F.col("report_date") >= F.lit(floor)).where(non_blank("business_unit_l1"))
     remake_row = is_true("is_remake")
-    per_case = rows.groupBy(*GRAIN, CASE).agg(
+    return rows.groupBy(*GRAIN, CASE).agg(
         F.bool_or(is_true("is_on_time_delivery")).alias("_on_time"),
         F.bool_or(remake_row).alias("_remake"),
         F.bool_or(remake_row & is_true(F.col("remake_fault") == F.lit("Lab Fault"))).alias("_lab"),
         F.sum("tat_business_days").alias("_tat_sum"),
         F.count("tat_business_days").alias("_tat_rows"))
+
+
+def _health_measures() -> list[Column]:
     has_case = F.col(CASE).isNotNull()
-    return _with_modes(per_case, cases).groupBy(*GRAIN, MODE).agg(
+    return [
         F.count(CASE).alias("shipped_case_count"),
         F.count_if(has_case & F.col("_on_time")).alias("on_time_case_count"),
         F.count_if(has_case & F.col("_remake")).alias("remake_case_count"),
         F.count_if(has_case & F.col("_lab")).alias("lab_fault_remake_count"),
         F.try_divide(F.sum("_tat_sum").cast("double"),
-                     F.sum("_tat_rows").cast("double")).alias("avg_tat_business_days"))
+                     F.sum("_tat_rows").cast("double")).alias("avg_tat_business_days")]
+
+
+def health_by_mode(shipped: DataFrame, cases: DataFrame,
+                   floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
+    """Case health per day, unit and mode: distinct cases shipped, on time,
+    remade and remade for exactly 'Lab Fault', and the row-level mean turnaround."""
+    return _with_modes(_case_health(shipped, floor), cases).groupBy(*GRAIN, MODE).agg(*_health_measures())
+
+
+def bu_health_daily(shipped: DataFrame, floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
+    """The same case health per day and unit, without the mode split: a case
+    with two modes counts once here and twice there."""
+    return _case_health(shipped, floor).groupBy(*GRAIN).agg(*_health_measures())
 
 
 def _amount_by_mode(invoices: DataFrame, cases: DataFrame, date_column: str,

@@ -68,6 +68,11 @@ def health_by_mode(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> Da
     return modes.health_by_mode(t.shipped_cases, t.cases, floor)
 
 
+def bu_health_daily(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
+    """Case health per day and unit for the whole lab."""
+    return modes.bu_health_daily(LabTables(spark, root).shipped_cases, floor)
+
+
 def revenue_by_mode(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
     """Revenue per invoice date, unit and mode, keeping two-mode fan-out."""
     t = LabTables(spark, root)

@@ -1,18 +1,8 @@
--- Shipped and on-time cases per day and unit, University accounts kept.
-WITH kept AS (
-  SELECT * FROM shipped_cases s
-  WHERE s.is_shipped_case IS TRUE
-    AND s.report_date >= DATE '2024-04-01'
-    AND trim(s.case_number, ' ') <> ''
-    AND trim(s.business_unit_l2, ' ') <> ''
-), per_case AS (
-  SELECT report_date, business_unit_l1, business_unit_l2, case_number,
-         bool_or(coalesce(is_on_time_delivery, false)) AS on_time
-  FROM kept
-  GROUP BY report_date, business_unit_l1, business_unit_l2, case_number
-)
+-- Distinct shipped cases per day and unit, and those on time, University accounts kept.
 SELECT report_date, business_unit_l1, business_unit_l2,
-       CAST(count(*) AS BIGINT) AS shipped_case_count,
-       CAST(count(*) FILTER (WHERE on_time) AS BIGINT) AS on_time_case_count
-FROM per_case
-GROUP BY report_date, business_unit_l1, business_unit_l2
+       count(DISTINCT case_number) AS shipped_case_count,
+       count(DISTINCT case_number) FILTER (WHERE is_on_time_delivery) AS on_time_case_count
+FROM shipped_cases
+WHERE is_shipped_case AND report_date >= DATE '2024-04-01'
+  AND trim(case_number, ' ') <> '' AND trim(business_unit_l2, ' ') <> ''
+GROUP BY ALL

@@ -147,62 +147,41 @@ def recon_tab_partition(spark: SparkSession, root: str, start: dt.date = START,
             .select("measure", "parts_value", "all_value", "diff", "matches"))
 
 
-# The lab's hand-verified figures for May 2026 (tab, metric, value, tolerance):
-# revenue and bookings in dollars as displayed (rounded to the dollar, bookings
-# drift a few dollars a day), ratios as fractions to the displayed precision
-# and turnaround in business days to two decimals.
-VERIFIED_MAY_2026 = [
-    ("all", "revenue", 3154213.0, 0.5), ("all", "quality", 0.96, 0.005), ("all", "otd", 0.923, 0.0005),
-    ("all", "tat", 4.97, 0.005), ("all", "bookings", 3278532.0, 10.0),
-    ("crown-bridge", "revenue", 518443.0, 0.5), ("crown-bridge", "quality", 0.96, 0.005),
-    ("crown-bridge", "otd", 0.913, 0.0005), ("crown-bridge", "tat", 4.69, 0.005),
-    ("crown-bridge", "bookings", 714685.0, 10.0),
-    ("implant", "revenue", 379568.0, 0.5), ("implant", "quality", 0.92, 0.005),
-    ("implant", "otd", 0.849, 0.0005), ("implant", "tat", 11.93, 0.005),
-    ("implant", "bookings", 389128.0, 10.0),
-    ("full-arch", "revenue", 628088.0, 0.5), ("full-arch", "quality", 0.93, 0.005),
-    ("full-arch", "otd", 0.869, 0.0005), ("full-arch", "tat", 12.80, 0.005),
-    ("high-esthetics", "revenue", 697000.0, 0.5), ("high-esthetics", "quality", 0.927, 0.0005),
-    ("high-esthetics", "otd", 0.844, 0.0005), ("high-esthetics", "tat", 7.27, 0.005),
-    ("digital-product", "revenue", 381730.0, 0.5), ("digital-product", "quality", 0.98, 0.005),
-    ("digital-product", "otd", 0.988, 0.0005), ("digital-product", "tat", 1.25, 0.005),
-    ("digital-product", "bookings", 384238.0, 10.0),
-    ("analog-dentures", "revenue", 145500.0, 0.5), ("analog-dentures", "quality", 0.95, 0.005),
-    ("analog-dentures", "otd", 0.934, 0.0005), ("analog-dentures", "tat", 5.46, 0.005),
-    ("analog-dentures", "bookings", 159268.0, 10.0),
-    ("hardware", "revenue", 9696.0, 0.5), ("hardware", "quality", 1.00, 0.005),
-    ("hardware", "otd", 0.77, 0.005), ("hardware", "tat", 14.31, 0.005),
-    ("samples", "revenue", 203400.0, 0.5), ("samples", "quality", 1.00, 0.005),
-    ("samples", "otd", 0.0, 0.005),
-    ("other", "revenue", 190788.0, 0.5), ("other", "quality", 0.98, 0.005),
-    ("other", "otd", 0.92, 0.005), ("other", "tat", 5.50, 0.005),
-    ("other", "bookings", 216029.0, 10.0),
-]
-
-EXPECTED_SCHEMA = "tab string, metric string, expected double, tolerance double"
-CARD_METRICS = ("revenue", "bookings", "otd", "quality", "tat", "remake_rate")
+CARD_METRICS = {"revenue": "revenue", "bookings": "bookings", "otd": "otd", "quality": "quality", "tat": "tat",
+                "remake_rate": "remake_rate", "shipped_cases": "otd_shipped"}
+
+
+def _monthly_figures(t: LabTables, profile: str, first: dt.date, last: dt.date, floor: dt.date) -> DataFrame:
+    """Every scorecard metric of a profile per tab and month, one row each."""
+    rows = metrics.stack(scorecard_parts(t, profile, floor)).where(
+        (F.col("report_date") >= F.lit(first)) & (F.col("report_date") < F.add_months(F.lit(last), 1)))
+    sums = [F.sum(m).alias(m) for m in metrics.MEASURES]
+    per_l2 = rows.groupBy(F.trunc("report_date", "month").alias("report_month"), L2).agg(*sums)
+    card = metrics.with_ratios(tabs.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month").agg(*sums))
+    pairs = [F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("actual"))
+             for name, column in CARD_METRICS.items()]
+    return card.select(F.lit(profile).alias("profile"), "report_month", "tab", F.inline(F.array(*pairs)))
 
 
 def recon_expected(spark: SparkSession, root: str, expected: DataFrame | None = None,
-                   start: dt.date = START, end: dt.date = END, floor: dt.date = FLOOR) -> DataFrame:
-    """Period figures of the operations scorecard against a hand-kept list of
-    expected values (``tab, metric, expected, tolerance``); a figure within
-    the tolerance matches.  Expected values without a figure are reported with
-    a NULL actual value."""
+                   floor: dt.date = FLOOR) -> DataFrame:
+    """Monthly figures against the hand-kept list in ``expected_figures``.
+
+    Each expected value is compared with the scorecard of its own profile:
+    ``ops`` leaves University accounts out of the ratios, ``board`` keeps them.
+    A figure within the tolerance matches; where no value is expected, only a
+    missing figure does.  Entries of unknown tabs have no actual value."""
     t = LabTables(spark, root)
-    if expected is None:
-        expected = spark.createDataFrame(VERIFIED_MAY_2026, EXPECTED_SCHEMA)
-    sums = metrics.period_sums(scorecard_parts(t, "ops", floor), t.tabs, start, end)
-    card = metrics.with_ratios(sums)
-    pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("actual"))
-             for m in CARD_METRICS]
-    actual = card.select("tab_order", "tab", F.inline(F.array(*pairs)))
-    joined = F.broadcast(expected).join(actual, ["tab", "metric"], "left")
+    expected = t.expected_figures if expected is None else expected
+    first, last = expected.agg(F.min("report_month"), F.max("report_month")).first()
+    first, last = first or floor, last or floor
+    actual = _monthly_figures(t, "ops", first, last, floor).union(_monthly_figures(t, "board", first, last, floor))
     diff = F.col("actual") - F.col("expected")
-    return (joined.select("tab_order", "tab", "metric", "expected", "actual", "tolerance",
-                          diff.alias("diff"),
-                          F.coalesce(F.abs(diff) <= F.col("tolerance"), F.lit(False)).alias("within_tolerance"))
-            .orderBy("tab_order", "metric"))
+    return (expected.join(actual, ["profile", "report_month", "tab", "metric"], "left")
+            .select("profile", "report_month", "tab", "metric", "expected", "actual", "tolerance", diff.alias("diff"),
+                    F.when(F.col("expected").isNull(), F.col("actual").isNull())
+                    .otherwise(F.coalesce(F.abs(diff) <= F.col("tolerance"), F.lit(False))).alias("within_tolerance"))
+            .orderBy("profile", "report_month", "tab", "metric"))
 
 
 def restated_months(spark: SparkSession, root: str, first_month: dt.date = FLOOR,

@@ -1,10 +1,10 @@
--- Operations ratios per tab and Monday week, 2026-01-05 to 2026-06-08, with the change from the week before.
+-- Operations ratios per tab and Monday week, 2024-04-01 to 2026-06-08, with the change from the week before.
 WITH own AS (
   SELECT coalesce(t.tab, 'other') AS tab, CAST(date_trunc('week', p.report_date) AS DATE) AS week_start,
          p.otd_shipped, p.on_time, p.tat_cases, p.tat_sum, p.remake_shipped, p.remakes, p.lab_fault
   FROM ({{ops_ratio_daily}}) p LEFT JOIN tabs t ON t.business_unit_l2 = p.business_unit_l2
   WHERE p.business_unit_l2 IS NOT NULL AND p.business_unit_l2 <> ''
-    AND p.report_date BETWEEN DATE '2026-01-05' AND DATE '2026-06-14'
+    AND p.report_date BETWEEN DATE '2024-04-01' AND DATE '2026-06-14'
 ),
 sums AS (
   SELECT tab, week_start, sum(otd_shipped) AS otd_shipped, sum(on_time) AS on_time,
@@ -15,7 +15,7 @@ sums AS (
 ),
 weeks AS (
   SELECT CAST(w AS DATE) AS week_start
-  FROM generate_series(DATE '2026-01-05', DATE '2026-06-08', INTERVAL 7 DAY) g(w)
+  FROM generate_series(DATE '2024-04-01', DATE '2026-06-08', INTERVAL 7 DAY) g(w)
 ),
 card AS (
   SELECT t.tab_order, t.tab, w.week_start, s.*  EXCLUDE (tab, week_start)

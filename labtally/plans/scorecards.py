@@ -13,9 +13,9 @@ from labtally import settings
 from labtally.functions import ratio
 from labtally.operators import bookings as bookings_ops
 from labtally.operators import invoices, metrics, periods, shipments, tabs as tab_ops, targets
-from labtally.plans.storage import stored_daily_table
+from labtally.plans.storage import refresh_all, stored_daily_table
 from labtally.sources import LabTables
-from labtally.sources.store import store_table
+from labtally.sources.store import run_location, store_table
 
 FLOOR = settings.REPORTING_FLOOR
 START = settings.DEFAULT_PERIOD_START
@@ -86,6 +86,18 @@ def served_scorecard(spark: SparkSession, tabs: DataFrame, start: dt.date, end:
     return metrics.with_ratios(sums).select(*SCORECARD_COLUMNS).orderBy("tab_order")
 
 
+def served_ops_scorecard(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 6, 10),
+                         end: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The operations scorecard answered from daily tables stored for it.
+
+    The five tables are stored by month over the whole history, in a folder of
+    this run; the answer reads only the months the period touches.  For more
+    periods over the same copy, call :func:`served_scorecard` on its folder."""
+    store = run_location(spark, "served", out_dir)
+    refresh_all(spark, root, FLOOR, None, store, names=STORED_SOURCES["ops"])
+    return served_scorecard(spark, LabTables(spark, root).tabs, start, end, "ops", store)
+
+
 def _scorecard(spark, root, start, end, profile, floor, out_dir, name):
     t = LabTables(spark, root)
     card = scorecard_frame(t, start, end, profile, floor).select(*SCORECARD_COLUMNS)
@@ -188,21 +200,22 @@ def kpi_tat(spark: SparkSession, root: str, start: dt.date = START, end: dt.date
 
 
 def stored_parts(spark: SparkSession, profile: str, start: dt.date | None, end: dt.date | None,
-                 daily_store: str | None) -> list[DataFrame]:
+                 daily_store: str | None, ratios_only: bool = False) -> list[DataFrame]:
     """A profile's daily sources read from the stored daily tables, limited to
     a date range (month partitions pruned, dates pushed into the scan)."""
     return [_renamed(stored_daily_table(spark, name, start, end, daily_store), **names)
-            for name, names in STORED_SOURCES[profile].items()]
+            for name, names in STORED_SOURCES[profile].items()
+            if not (ratios_only and names.keys() & set(metrics.AMOUNT_MEASURES))]
 
 
 def _windowed(t: LabTables, as_of: dt.date, ranges, profile: str, floor: dt.date,
-              daily_store: str | None = None) -> DataFrame:
+              daily_store: str | None = None, ratios_only: bool = False) -> DataFrame:
     windows = periods.scorecard_windows(t.holidays, as_of, ranges)
     if daily_store is None:
-        parts = scorecard_parts(t, profile, floor)
+        parts = [_ratio_part(t, profile, floor)] if ratios_only else scorecard_parts(t, profile, floor)
     else:
         lo, hi = periods.outer_bounds(windows)
-        parts = stored_parts(t.spark, profile, lo, hi, daily_store)
+        parts = stored_parts(t.spark, profile, lo, hi, daily_store, ratios_only)
     sums = metrics.period_sums(parts, t.tabs, windows=windows, range_names=ranges)
     return metrics.with_ratios(sums)
 
@@ -234,7 +247,7 @@ def target_status(spark: SparkSession, root: str, start: dt.date = START, end: d
                   floor: dt.date = FLOOR, range_name: str = "month") -> DataFrame:
     """Each tab's period ratios judged good or bad against the cut points of ``range_name``."""
     t = LabTables(spark, root)
-    card = scorecard_frame(t, start, end, "ops", floor)
+    card = metrics.with_ratios(metrics.period_sums([_ratio_part(t, "ops", floor)], t.tabs, start, end))
     values = targets.judged_long(card, ["tab_order", "tab"]).withColumn("range_name", F.lit(range_name))
     judged = targets.judge(values, targets.target_resolve(t.tabs, t.targets), ["tab", "range_name", "metric"])
     return (judged.orderBy("tab_order", "_metric_order")
@@ -255,7 +268,7 @@ def scorecard_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     the figures are read from the stored daily tables instead of the facts."""
     t = LabTables(spark, root)
     ranges = settings.RANGE_NAMES + settings.PRIOR_RANGE_NAMES
-    card = _windowed(t, as_of, ranges, "ops", floor, daily_store)
+    card = _windowed(t, as_of, ranges, "ops", floor, daily_store, ratios_only=True)
     target_range = F.coalesce(F.create_map(*[x for k, v in PRIOR_TARGET_RANGE.items()
                                               for x in (F.lit(k), F.lit(v))])[F.col("range_name")],
                               F.col("range_name"))
@@ -351,27 +364,30 @@ def tab_composition(spark: SparkSession, root: str, start: dt.date = START, end:
             .orderBy("tab_order", L2))
 
 
-def scorecard_trend(spark: SparkSession, root: str, first_week: dt.date = dt.date(2026, 1, 5),
+def scorecard_trend(spark: SparkSession, root: str, first_week: dt.date = FLOOR,
                     last_week: dt.date = dt.date(2026, 6, 8), floor: dt.date = FLOOR) -> DataFrame:
     """Each tab's operations ratios per Monday-to-Sunday week with the change
     from the week before, for spotting drift inside a month.  Weeks from the
-    Monday of ``first_week`` to that of ``last_week``; NULL where a tab has no
-    rows in a week."""
+    Monday of ``first_week`` to that of ``last_week``, by default the whole
+    history; NULL where a tab has no rows in a week.  The week before the first
+    is read too, for the first change."""
     t = LabTables(spark, root)
     lo = first_week - dt.timedelta(days=first_week.weekday())
     hi = last_week - dt.timedelta(days=last_week.weekday())
     daily = _ratio_part(t, "ops", floor)
-    near = daily.where(F.col("report_date").between(F.lit(lo), F.lit(hi + dt.timedelta(days=6))))
+    before_lo = lo - dt.timedelta(days=7)
+    near = daily.where(F.col("report_date").between(F.lit(before_lo), F.lit(hi + dt.timedelta(days=6))))
     per_l2 = (near.groupBy(F.trunc("report_date", "week").alias("week_start"), L2)
               .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
     per_tab = (tab_ops.tab_assign(per_l2, t.tabs).groupBy("tab", "week_start")
                .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
-    weeks = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 7 DAYS")))
+    weeks = F.explode(F.sequence(F.lit(before_lo), F.lit(hi), F.expr("INTERVAL 7 DAYS")))
     frame = t.tabs.select("tab_order", "tab").withColumn("week_start", weeks)
     card = metrics.with_ratios(frame.join(per_tab, ["tab", "week_start"], "left"))
     values = targets.judged_long(card, ["tab_order", "tab", "week_start"])
     before = Window.partitionBy("tab", "metric").orderBy("week_start")
     return (values.withColumn("previous_value", F.lag("value").over(before))
             .withColumn("change", F.col("value") - F.col("previous_value"))
+            .where(F.col("week_start") >= F.lit(lo))
             .orderBy("tab_order", "week_start", "_metric_order")
             .select("tab_order", "tab", "week_start", "metric", "value", "previous_value", "change"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,7 +19,7 @@ from labtally.operators import shipments
 from labtally.operators.accounts import account_flags
 from labtally.plans.daily import DAILY_SCHEMAS, DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
-from labtally.sources.store import store_table, table_location
+from labtally.sources.store import run_location, store_table, table_location
 
 FLOOR = settings.REPORTING_FLOOR
 REFRESH_END = settings.DEFAULT_AS_OF
@@ -95,11 +96,17 @@ _MONTH_DIR = re.compile(r"/report_month=(\d{4}-\d{2}-\d{2})/")
 CONCURRENT_REFRESHES = 4
 
 
+def month_end(day: dt.date) -> dt.date:
+    return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+
+
 def _stored_months(spark: SparkSession, path: str) -> set[dt.date]:
     """Months that hold data files in a stored table, from its file listing."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return set()
     return {dt.date.fromisoformat(m.group(1)) for f in files if (m := _MONTH_DIR.search(f))}
 
@@ -121,9 +128,10 @@ def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | No
     if end is not None:
         rows = rows.where(F.col("report_date") <= F.last_day(F.lit(end)))
     # Daily tables are aggregates, small next to the facts: one file per month
-    # keeps the stored table cheap to list and read.
+    # keeps the stored table cheap to list and read.  Rows are in date order, so
+    # a date filter skips row groups.
     rows = (rows.withColumn("report_month", F.trunc("report_date", "month"))
-            .repartition("report_month").persist())
+            .repartition("report_month").sortWithinPartitions("report_month", "report_date").persist())
     try:
         fresh = {r[0] for r in rows.select("report_month").distinct().collect()}
         in_range = {m for m in _stored_months(spark, path)
@@ -154,17 +162,22 @@ def stored_daily_table(spark: SparkSession, name: str, start: dt.date | None = N
 
 def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | None,
                 out_dir: str | None = None, floor: dt.date = FLOOR,
-                sort_by_date: bool = False) -> dict[str, DataFrame]:
-    """Refresh every daily table; independent tables run as concurrent jobs.
+                names: Iterable[str] = DAILY_TABLES) -> dict[str, DataFrame]:
+    """Refresh the named daily tables; independent tables run as concurrent jobs.
 
     The six shipment tables come from one pass over the shipment facts that
     yields both profiles, persisted and projected three ways each, instead of
-    six scans of the largest table.
+    six scans of the largest table.  The months' bounds are set on the facts
+    themselves, before anything is persisted, so they reach the scan.
     """
     t = LabTables(spark, root)
+    names = tuple(names)
+    shipped = t.shipped_cases.where(F.col("report_date") >= F.lit(start.replace(day=1)))
+    if end is not None:
+        shipped = shipped.where(F.col("report_date") <= F.lit(month_end(end)))
     shared = []
     frames: dict[str, DataFrame] = {}
-    combined = shipments.shipment_daily_both(t.shipped_cases, t.accounts, floor).persist()
+    combined = shipments.shipment_daily_both(shipped, t.accounts, floor).persist()
     shared.append(combined)
     for profile in ("ops", "board"):
         rows = shipments.profile_rows(combined, profile)
@@ -174,22 +187,23 @@ def refresh_all(spark: SparkSession, root: str, start: dt.date, end: dt.date | N
 
     def one(name: str) -> DataFrame:
         daily = frames[name] if name in frames else DAILY_TABLES[name](spark, root, floor)
-        if sort_by_date:
-            daily = daily.sortWithinPartitions("report_date")
         return refresh_table(daily, name, start, end, out_dir)
     try:
         with ThreadPoolExecutor(max_workers=CONCURRENT_REFRESHES) as pool:
-            stored = list(pool.map(one, DAILY_TABLES))
+            stored = list(pool.map(one, names))
     finally:
         for both in shared:
             both.unpersist()
-    return dict(zip(DAILY_TABLES, stored))
+    return dict(zip(names, stored, strict=True))
 
 
 def refresh_daily_tables(spark: SparkSession, root: str, start: dt.date = FLOOR,
                          end: dt.date | None = REFRESH_END, out_dir: str | None = None) -> DataFrame:
     """Build and store all twelve daily tables for a date range, replacing only
-    the touched months; report rows per table and month of the range."""
+    the touched months; report rows per table and month of the range.
+
+    The report has a row per table and month and is returned as values, so it
+    outlives the stored files when a later refresh replaces them."""
     counts = []
     last = F.lit(end.replace(day=1)) if end is not None else None
     for name, stored in refresh_all(spark, root, start, end, out_dir).items():
@@ -198,18 +212,19 @@ def refresh_daily_tables(spark: SparkSession, root: str, start: dt.date = FLOOR,
             months = months.where(F.col("report_month") <= last)
         counts.append(months.groupBy("report_month").agg(F.count("*").alias("row_count"))
                       .select(F.lit(name).alias("daily_table"), "report_month", "row_count"))
-    return reduce(DataFrame.unionByName, counts).orderBy("daily_table", "report_month")
+    report = reduce(DataFrame.unionByName, counts).orderBy("daily_table", "report_month")
+    return spark.createDataFrame(report.collect(), report.schema)
 
 
 def publish_metric_views(spark: SparkSession, root: str, floor: dt.date = FLOOR,
                          out_dir: str | None = None) -> DataFrame:
     """Store every daily table over its whole history and publish each under
     its own name as a temporary view for SQL.  A date filter on a view is
-    pushed into the Parquet scan of the stored table (the files are written
-    sorted by date within each month, so row groups are skipped).  Returns
+    pushed into the Parquet scan of the stored table.  The views read a copy of
+    their own, which no refresh replaces.  Returns
     rows, earliest and latest report date per view."""
     summaries = []
-    for name, stored in refresh_all(spark, root, floor, None, out_dir, floor, sort_by_date=True).items():
+    for name, stored in refresh_all(spark, root, floor, None, run_location(spark, "published", out_dir), floor).items():
         stored.drop("report_month").createOrReplaceTempView(name)
         summaries.append(spark.sql(
             f"SELECT '{name}' AS view_name, count(*) AS row_count, "

@@ -92,6 +92,15 @@ HOLIDAYS = T.StructType([
     T.StructField("holiday_name", T.StringType()),
 ])
 
+EXPECTED_FIGURES = T.StructType([
+    T.StructField("profile", T.StringType()),
+    T.StructField("report_month", T.DateType()),
+    T.StructField("tab", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("expected", T.DoubleType()),
+    T.StructField("tolerance", T.DoubleType()),
+])
+
 LAB_SCHEMAS: dict[str, T.StructType] = {
     "shipped_cases": SHIPPED_CASES,
     "invoice_lines": INVOICE_LINES,
@@ -102,9 +111,11 @@ LAB_SCHEMAS: dict[str, T.StructType] = {
     "tabs": TABS,
     "targets": TARGETS,
     "holidays": HOLIDAYS,
+    "expected_figures": EXPECTED_FIGURES,
 }
 
-RAW_TABLES = tuple(LAB_SCHEMAS)
+# The tables the lab's systems deliver; expected figures are kept by hand.
+RAW_TABLES = tuple(name for name in LAB_SCHEMAS if name != "expected_figures")
 
 # The arrival-time column of each table that has one; it is excluded when
 # rows are compared for repeats.

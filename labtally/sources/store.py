@@ -1,12 +1,16 @@
 """Storing derived tables under the output root.
 
-Each stored table is a Parquet folder named after the table.  Storing replaces
-the table's own folder (or, for month-partitioned tables, only the months
-written); nothing else under the root is touched.
+Each run of a job writes a folder of its own under the table's name, so results
+and views of earlier runs stay readable, and a job that dies half way leaves the
+last good table alone.  Month-partitioned daily tables are the exception: a
+refresh replaces the months it touches.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labtally.session import output_root
@@ -16,15 +20,21 @@ def table_location(spark: SparkSession, name: str, out_dir: str | None = None) -
     return f"{output_root(spark, out_dir)}/{name}"
 
 
+def run_location(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A new folder under the table's name; later runs sort after earlier ones."""
+    now = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_location(spark, name, out_dir)}/run={now}-{uuid.uuid4().hex[:8]}"
+
+
 def store_table(df: DataFrame, name: str, out_dir: str | None = None,
                 small: bool = False) -> DataFrame:
-    """Write ``df`` as table ``name`` and return the stored table.
+    """Write ``df`` as a new run of table ``name`` and return what was stored.
 
     Reading the stored copy back cuts the lineage: later steps depend on the
     files, not on recomputing the plan.  ``small`` writes one file, for
     results that are small by construction (a scorecard has one row per tab).
     """
     spark = df.sparkSession
-    path = table_location(spark, name, out_dir)
-    (df.coalesce(1) if small else df).write.mode("overwrite").parquet(path)
+    path = run_location(spark, name, out_dir)
+    (df.coalesce(1) if small else df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ from tests.compare import assert_same
 
 DAILY = ["otd_daily_ops", "tat_daily_ops", "remake_daily_ops", "revenue_daily_ops",
          "bookings_daily_l2", "otd_daily_board", "tat_daily_board", "remake_daily_board",
-         "revenue_daily_l2_board", "health_by_mode", "revenue_by_mode", "bookings_by_mode",
+         "revenue_daily_l2_board", "health_by_mode", "bu_health_daily", "revenue_by_mode", "bookings_by_mode",
          "revenue_daily_l1", "otd_daily_l1", "tat_daily_l1", "bookings_daily_l1", "ops_ratio_daily"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from labtally.plans import data_quality, query_sql, reconciliations
@@ -41,14 +43,26 @@ def test_profiles_only_remove_cases(spark, odd):
     assert all(r["diff"] is None or r["diff"] >= 0 for r in rows)
 
 
-def test_expected_figures_are_compared_per_tab_and_metric(spark, sf001):
+def test_expected_figures_are_compared_with_their_own_profile(spark, odd):
+    from labtally.plans import scorecards
+    from labtally.sources import LabTables
+    t, may = LabTables(spark, odd), (dt.date(2026, 5, 1), dt.date(2026, 5, 31))
+    cases = {p: scorecards.scorecard_frame(t, *may, p).where("tab = 'all'").first()["otd_shipped"] for p in ("ops", "board")}
+    assert cases["ops"] < cases["board"]
+    # Made-up list: each profile's own figure, then the two swapped, a retired tab and a value not expected.
+    rows = [("ops", may[0], "all", "shipped_cases", float(cases["ops"]), 0.0),
+            ("board", may[0], "all", "shipped_cases", float(cases["board"]), 0.0),
+            ("ops", may[0], "retired", "otd", 0.9, 0.1), ("ops", may[0], "all", "otd", None, 0.1)]
+    kind = t.expected_figures.schema
+    got = reconciliations.recon_expected(spark, odd, spark.createDataFrame(rows, kind)).collect()
+    assert {(r["profile"], r["tab"], r["metric"]): r["within_tolerance"] for r in got} == {
+        ("ops", "all", "shipped_cases"): True, ("board", "all", "shipped_cases"): True,
+        ("ops", "retired", "otd"): False, ("ops", "all", "otd"): False}
+    swapped = [(("board" if r[0] == "ops" else "ops"), *r[1:]) for r in rows[:2]]
+    got = reconciliations.recon_expected(spark, odd, spark.createDataFrame(swapped, kind)).collect()
+    assert len(got) == 2 and not any(r["within_tolerance"] for r in got)
+
+
+def test_kept_list_is_reported_row_by_row(spark, sf001):
     out = reconciliations.recon_expected(spark, sf001)
-    rows = out.collect()
-    assert len(rows) == len(reconciliations.VERIFIED_MAY_2026)
-    assert {r["metric"] for r in rows} <= set(reconciliations.CARD_METRICS)
-    # A list built from the figures themselves matches everywhere.
-    actual = spark.createDataFrame(
-        [(r["tab"], r["metric"], r["actual"], 1e-9) for r in rows if r["actual"] is not None],
-        reconciliations.EXPECTED_SCHEMA)
-    again = reconciliations.recon_expected(spark, sf001, expected=actual).collect()
-    assert again and all(r["within_tolerance"] for r in again)
+    assert out.count() == spark.read.parquet(f"{sf001}/expected_figures.parquet").count()

@@ -3,6 +3,8 @@ plain-SQL statements, on regular and dirty data."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from labtally.plans import query_sql, scorecards
@@ -23,3 +25,12 @@ def test_matches_sql_on_dirty_data(spark, odd, duck_odd, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql(spark, sf001, duck_sf001, name):
     assert_same(getattr(scorecards, name)(spark, sf001), duck_sf001, query_sql(name))
+
+
+def test_first_week_of_the_trend_has_its_change(spark, sf001):
+    from labtally.plans import scorecards
+    whole = scorecards.scorecard_trend(spark, sf001).where("week_start = DATE'2026-01-05'")
+    part = scorecards.scorecard_trend(spark, sf001, first_week=dt.date(2026, 1, 7)).where("week_start = DATE'2026-01-05'")
+    rows = part.collect()
+    assert rows == whole.collect()
+    assert any(r["change"] is not None for r in rows)

@@ -24,7 +24,7 @@ def test_conformed_copies_keep_every_row_and_value(spark, odd, tmp_path):
     storage.load_lab_sources(spark, odd, out_dir=str(tmp_path))
     for name in ("shipped_cases", "accounts"):
         source = read_table(spark, odd, name)
-        copy = spark.read.parquet(str(tmp_path / "conformed" / name))
+        copy = spark.read.parquet(str(tmp_path / "conformed" / name)).drop("run")
         assert copy.schema == source.schema
         assert copy.exceptAll(source).count() == 0 and source.exceptAll(copy).count() == 0
 
@@ -82,6 +82,37 @@ def test_views_answer_date_ranges_and_push_the_filter_down(spark, sf0001, tmp_pa
     assert q.exceptAll(want).count() == 0 and want.exceptAll(q).count() == 0
 
 
+def test_views_and_reports_outlive_a_refresh(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    published = storage.publish_metric_views(spark, sf0001, out_dir=out)
+    report = storage.refresh_daily_tables(spark, sf0001, out_dir=out)
+    storage.refresh_daily_tables(spark, sf0001, out_dir=out)
+    assert report.count() > 12
+    rows = {r["view_name"]: r["row_count"] for r in published.collect()}
+    assert rows == {name: spark.table(name).count() for name in storage.DAILY_TABLES}
+
+
+def test_two_runs_of_a_scorecard_can_both_be_read(spark, sf0001, tmp_path):
+    from labtally.plans import scorecards
+    first = scorecards.ops_scorecard(spark, sf0001, out_dir=str(tmp_path))
+    second = scorecards.ops_scorecard(spark, sf0001, out_dir=str(tmp_path))
+    assert first.collect() == second.collect()
+
+
+def test_scorecard_served_from_its_own_store(spark, odd, tmp_path):
+    from labtally.plans import scorecards
+    span = dt.date(2025, 6, 10), dt.date(2026, 6, 9)
+    served = scorecards.served_ops_scorecard(spark, odd, *span, out_dir=str(tmp_path))
+    assert served.collect() == scorecards.ops_scorecard(spark, odd, *span, out_dir=str(tmp_path)).collect()
+
+
+def test_stored_months_are_in_date_order(spark, sf0001, tmp_path):
+    storage.refresh_all(spark, sf0001, dt.date(2026, 5, 1), dt.date(2026, 5, 9), str(tmp_path), names=["otd_daily_ops"])
+    month = spark.read.parquet(str(tmp_path / "daily" / "otd_daily_ops" / "report_month=2026-05-01"))
+    dates = [r["report_date"] for r in month.collect()]
+    assert dates and dates == sorted(dates) and dates[-1] > dt.date(2026, 5, 9)
+
+
 def test_served_scorecard_equals_the_scorecard_from_facts(spark, odd, tmp_path):
     from labtally.plans import scorecards
     from labtally.sources import LabTables
