@@ -36,6 +36,22 @@ def drop_excluded_accounts(rows: DataFrame, accounts: DataFrame,
     return rows.join(keys, trimmed(rows["account_id"]) == keys["_excluded_account"], "left_anti")
 
 
+# Parts into which each account's shipment rows are dealt when they are joined.
+ACCOUNT_PARTS = 16
+
+
+def join_accounts(rows: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
+    """Left join of shipment rows with one row per trimmed account number in ``key``.
+
+    One account may hold a large share of all shipments.  Its rows are dealt to
+    :data:`ACCOUNT_PARTS` parts by case and date, and each account row is
+    repeated once per part, so no single task gets the whole account.
+    """
+    parts = accounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1))))
+    part = F.pmod(F.xxhash64(rows["case_number"], rows["report_date"]), F.lit(ACCOUNT_PARTS)).cast("int")
+    return rows.join(parts, (trimmed(rows["account_id"]) == parts[key]) & (part == parts["_part"]), "left").drop("_part")
+
+
 def account_flags(accounts: DataFrame, segments=settings.EXCLUDED_SEGMENTS) -> DataFrame:
     """One row per trimmed account number with ``is_excluded`` (any of its rows
     has an excluded segment).  Used to tell unknown accounts from excluded ones."""

@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from labtally.functions import one_minus, ratio
-from labtally.operators.periods import outer_bounds
+from labtally.operators.periods import outer_bounds, window_literals
 from labtally.operators.tabs import tab_assign
 
 L2 = "business_unit_l2"
@@ -41,7 +41,7 @@ def stack(parts: list[DataFrame]) -> DataFrame:
 
 def period_sums(parts: list[DataFrame], tabs: DataFrame,
                 start: dt.date | None = None, end: dt.date | None = None,
-                windows: DataFrame | None = None, range_names=None) -> DataFrame:
+                windows: list[Row] | None = None) -> DataFrame:
     """Summed measures per tab, for one inclusive period or for several windows.
 
     ``parts`` hold ``report_date``, ``business_unit_l2`` and any of
@@ -61,22 +61,20 @@ def period_sums(parts: list[DataFrame], tabs: DataFrame,
     else:
         lo, hi = outer_bounds(windows)
         near = rows.where(F.col("report_date").between(F.lit(lo), F.lit(hi)))
-        w = F.broadcast(windows)
-        joined = near.join(w, (near["report_date"] >= w["start_date"])
-                           & (near["report_date"] <= F.greatest(w["revenue_end"], w["ratio_end"])))
+        day = F.col("report_date")
+        around = F.filter(window_literals(windows), lambda w: (day >= w["start_date"])
+                          & (day <= F.greatest(w["revenue_end"], w["ratio_end"])))
+        joined = near.select("*", F.inline(around))
         capped = [F.when(F.col("report_date") <= F.col("revenue_end" if m in AMOUNT_MEASURES
                                                         else "ratio_end"), F.col(m)).alias(m)
                   for m in measures]
         per_l2 = (joined.select("range_name", L2, *capped)
                   .groupBy("range_name", L2).agg(*[_typed_sum(m) for m in measures]))
         keys = ["range_name"]
-        frame = frame.withColumn("range_name", F.explode(F.array(*[F.lit(r) for r in range_names])))
+        frame = frame.select("*", F.inline(window_literals(windows)))
     per_tab = (tab_assign(per_l2, tabs).groupBy("tab", *keys)
                .agg(*[_typed_sum(m) for m in measures]))
-    out = frame.join(per_tab, ["tab", *keys], "left")
-    if windows is not None:
-        out = out.join(F.broadcast(windows), "range_name", "left")
-    return out
+    return frame.join(per_tab, ["tab", *keys], "left")
 
 
 def with_ratios(sums: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
@@ -47,8 +47,8 @@ def _window(name: str, order: int, start: Column, revenue_end: Column, ratio_end
                     ratio_end.alias("ratio_end"))
 
 
-def scorecard_windows(holidays: DataFrame, as_of: dt.date, ranges) -> DataFrame:
-    """Windows of the requested ranges as of ``as_of``.
+def scorecard_windows(holidays: DataFrame, as_of: dt.date, ranges) -> list[Row]:
+    """Windows of the requested ranges as of ``as_of``: a handful of rows, computed once.
 
     * day: as_of; week: from its Monday; month, quarter, year: from their first
       day.  Revenue ends at as_of; ratios end at as_of for day and week and at
@@ -72,16 +72,16 @@ def scorecard_windows(holidays: DataFrame, as_of: dt.date, ranges) -> DataFrame:
     base = (business_calendar(holidays, as_of, as_of)
             .select(F.col("calendar_date").alias("_as_of"), F.col("last_business_day").alias("_yest")))
     structs = [_window(name, i, *specs[name]) for i, name in enumerate(ranges)]
-    return base.select(F.inline(F.array(*structs)))
+    return base.select(F.inline(F.array(*structs))).collect()
 
 
-def outer_bounds(windows: DataFrame) -> tuple[dt.date, dt.date]:
-    """Earliest start and latest end of a handful of windows, as literals.
+def window_literals(windows: list[Row]) -> Column:
+    """The windows as one array of structs."""
+    return F.array(*[_window(w["range_name"], w["range_order"], *[F.lit(w[c]) for c in ("start_date", "revenue_end", "ratio_end")])
+                     for w in windows])
 
-    Used to put a plain date-range filter in front of the facts, which reaches
-    the Parquet scan; the windows themselves join by a range condition that
-    cannot be pushed down.
-    """
-    row = windows.agg(F.min("start_date").alias("lo"),
-                      F.max(F.greatest("revenue_end", "ratio_end")).alias("hi")).first()
-    return row["lo"], row["hi"]
+
+def outer_bounds(windows: list[Row]) -> tuple[dt.date, dt.date]:
+    """Earliest start and latest end of the windows, for a plain date filter
+    that reaches the Parquet scan of the facts."""
+    return (min(w["start_date"] for w in windows), max(max(w["revenue_end"], w["ratio_end"]) for w in windows))

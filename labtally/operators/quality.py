@@ -119,14 +119,17 @@ def case_fanout(cases: DataFrame) -> DataFrame:
 
 
 def tat_grain(shipped: DataFrame) -> DataFrame:
-    """Cases with more than one turnaround row, over all dates."""
+    """Cases with more than one turnaround row, over all dates.
+
+    Distinct turnarounds and days are sizes of sets, which the turnaround range
+    and the calendar bound; two distinct counts would copy every row."""
     rows = shipped.where(F.col("tat_business_days").isNotNull() & F.col("case_number").isNotNull())
     per_case = rows.groupBy("case_number").agg(
         F.count("*").alias("tat_rows"),
-        F.count_distinct("tat_business_days").alias("tat_values"),
+        F.size(F.collect_set("tat_business_days")).cast("bigint").alias("tat_values"),
         F.min("tat_business_days").alias("min_tat"),
         F.max("tat_business_days").alias("max_tat"),
-        F.count_distinct("report_date").alias("day_count"))
+        F.size(F.collect_set("report_date")).cast("bigint").alias("day_count"))
     return per_case.where(F.col("tat_rows") > 1)
 
 

@@ -1,9 +1,9 @@
 """Side-by-side comparison of two aggregated sources.
 
-Both sides are already summed to unique keys.  Each (measure, left, right)
-pair is stacked into a long table, and the two long tables are joined with a
-full outer join on the measure and null-safe keys, so a NULL unit on both
-sides still pairs up and a key on one side only keeps its row.
+Both sides are already summed to unique keys.  Each source's measures are
+unpivoted from one frame, so it is computed once, and the two long tables are
+joined with a full outer join on the measure and null-safe keys: a NULL unit on
+both sides still pairs up and a key on one side only keeps its row.
 """
 
 from __future__ import annotations
@@ -16,23 +16,23 @@ from pyspark.sql import functions as F
 VALUE_TYPE = "decimal(38,2)"
 
 
-def _long(pairs, side: int, keys: list[str], value_name: str) -> DataFrame:
-    frames = [p[side].select(F.lit(p[0]).alias("measure"), *keys,
-                             F.col(p[side].columns[-1]).cast(VALUE_TYPE).alias(value_name))
-              for p in pairs]
-    return reduce(DataFrame.unionByName, frames)
+def _long(sources: list[tuple[DataFrame, tuple[str, ...]]], keys: list[str], value_name: str) -> DataFrame:
+    def unpivot(source: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast(VALUE_TYPE).alias(value_name)) for m in measures]
+        return source.select(*keys, F.inline(F.array(*values)))
+    return reduce(DataFrame.unionByName, [unpivot(*s) for s in sources])
 
 
-def reconcile(pairs: list[tuple[str, DataFrame, DataFrame]], keys: list[str]) -> DataFrame:
+def reconcile(pairs: list[tuple[DataFrame, DataFrame, tuple[str, ...]]], keys: list[str]) -> DataFrame:
     """Compare measures of two sources key by key.
 
-    ``pairs`` holds ``(measure, left, right)`` where ``left`` and ``right``
-    carry ``keys`` followed by one value column.  Returns one row per measure
+    ``pairs`` holds ``(left, right, measures)`` where both frames carry
+    ``keys`` and the measures.  Returns one row per measure
     and key on either side: ``left_value``, ``right_value``, ``diff`` (NULL if
     either is NULL) and ``matches`` (equal, or both NULL).
     """
-    left = _long(pairs, 1, keys, "left_value").alias("l")
-    right = _long(pairs, 2, keys, "right_value").alias("r")
+    left = _long([(left, m) for left, _, m in pairs], keys, "left_value").alias("l")
+    right = _long([(right, m) for _, right, m in pairs], keys, "right_value").alias("r")
     cond = F.col("l.measure") == F.col("r.measure")
     for k in keys:
         cond = cond & F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))

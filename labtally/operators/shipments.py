@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.functions import is_true, non_blank, trimmed
+from labtally.functions import is_true, non_blank
 from labtally.operators import GRAIN
-from labtally.operators.accounts import drop_excluded_accounts, excluded_account_keys
+from labtally.operators.accounts import drop_excluded_accounts, excluded_account_keys, join_accounts
 
 CASE = "case_number"
 
@@ -167,8 +167,7 @@ def shipment_daily_both(shipped: DataFrame, accounts: DataFrame,
     the result; persist this frame, not the splits, when both are used.
     """
     keys = excluded_account_keys(accounts, segments).distinct().withColumn("_excluded", F.lit(True))
-    rows = floor_rows(shipped, floor)
-    rows = rows.join(keys, trimmed(rows["account_id"]) == keys["_excluded_account"], "left")
+    rows = join_accounts(floor_rows(shipped, floor), keys, "_excluded_account")
     return daily_all_and_subset(rows, ~is_true("_excluded"))
 
 

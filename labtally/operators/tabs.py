@@ -43,6 +43,15 @@ def tab_assign(daily: DataFrame, tabs: DataFrame, l2_column: str = L2) -> DataFr
             .select("tab", "tab_order", *daily.columns))
 
 
+def sums_per_tab(daily: DataFrame, tabs: DataFrame, measures, *keys) -> DataFrame:
+    """``measures`` summed per tab and per the ``keys`` columns, units first so
+    that few rows are doubled for the whole-lab tab."""
+    sums = [F.sum(m).alias(m) for m in measures]
+    per_l2 = daily.groupBy(*keys, L2).agg(*sums)
+    names = [c for c in per_l2.columns if c not in (L2, *measures)]
+    return tab_assign(per_l2, tabs).groupBy("tab", *names).agg(*sums)
+
+
 def tab_named(daily: DataFrame, tabs: DataFrame, tab: str, l2_column: str = L2) -> DataFrame:
     """Rows whose L2 equals the member of the named ``tab`` exactly."""
     members = _named_members(tabs).where(F.col("_own_tab") == F.lit(tab))

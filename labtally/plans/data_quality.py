@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.functions import ratio
+from labtally.functions import is_true, non_blank, ratio
 from labtally.operators import invoices, quality, shipments
 from labtally.sources import LabTables
 
@@ -74,7 +74,8 @@ def dq_revenue_only_units(spark: SparkSession, root: str, floor: dt.date = FLOOR
     """Units with revenue but never a shipped case."""
     t = LabTables(spark, root)
     revenue = invoices.revenue_daily_ops(t.invoice_lines, floor)
-    shipped_units = shipments.otd_daily(t.shipped_cases, None, floor).select(L2).distinct()
+    shipped = is_true("is_shipped_case") & non_blank("case_number") & non_blank(L2)
+    shipped_units = t.shipped_cases.where(shipped & (F.col("report_date") >= F.lit(floor))).select(L2).distinct()
     totals = revenue.groupBy(L2).agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                                      F.min("report_date").alias("first_date"),
                                      F.max("report_date").alias("last_date"))

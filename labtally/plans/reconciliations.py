@@ -37,9 +37,7 @@ def recon_mode_to_l2(spark: SparkSession, root: str, start: dt.date = START, end
                .groupBy(*GRAIN).agg(F.sum("revenue").alias("revenue")))
     remake = _in(shipments.remake_daily(t.shipped_cases, None, floor), start, end)
     board = _in(invoices.revenue_daily_l2_board(t.invoice_lines, floor), start, end)
-    pairs = [(m, health.select(*GRAIN, m), remake.select(*GRAIN, m))
-             for m in ("shipped_case_count", "remake_case_count")]
-    pairs.append(("revenue", revenue.select(*GRAIN, "revenue"), board.select(*GRAIN, "revenue")))
+    pairs = [(health, remake, ("shipped_case_count", "remake_case_count")), (revenue, board, ("revenue",))]
     return reconcile.reconcile(pairs, GRAIN)
 
 
@@ -56,10 +54,9 @@ def recon_l2_to_l1(spark: SparkSession, root: str, start: dt.date = START, end:
     booked = (_in(modes.bookings_by_mode(t.invoice_lines, t.cases, floor), start, end)
               .groupBy(*keys).agg(F.sum("bookings").alias("bookings")))
     otd = _in(shipments.otd_daily_l1(t.shipped_cases, floor), start, end)
-    pairs = [(m, health.select(*keys, m), otd.select(*keys, m))
-             for m in ("shipped_case_count", "on_time_case_count")]
-    pairs.append(("revenue", revenue, _in(invoices.revenue_daily_l1(t.invoice_lines, floor), start, end)))
-    pairs.append(("bookings", booked, _in(invoices.bookings_daily_l1(t.invoice_lines, floor), start, end)))
+    pairs = [(health, otd, ("shipped_case_count", "on_time_case_count")),
+             (revenue, _in(invoices.revenue_daily_l1(t.invoice_lines, floor), start, end), ("revenue",)),
+             (booked, _in(invoices.bookings_daily_l1(t.invoice_lines, floor), start, end), ("bookings",))]
     return reconcile.reconcile(pairs, keys)
 
 
@@ -104,6 +101,30 @@ def recon_parent_rollup(spark: SparkSession, root: str, start: dt.date = START,
     return out.withColumn("diff", F.col("own_otd") - F.col("parent_otd"))
 
 
+VARIANTS = ("all", "sub")
+
+
+def _sums_per_tab(both: DataFrame, tab_rows: DataFrame, *keys) -> DataFrame:
+    """Both variants of ``shipments.daily_all_and_subset`` summed per tab and key.
+
+    They stay in one frame up to the ratios, so the facts are scanned and
+    shuffled once.  A measure counts only where its daily table has the key."""
+    def present(v: str, m: str):
+        rows = {"otd_shipped": "otd_shipped", "on_time": "otd_shipped", "tat_cases": "tat_rows", "tat_sum": "tat_rows"}
+        return F.when(F.col(f"{v}_{rows.get(m, 'rows')}") > 0, F.col(f"{v}_{m}")).alias(f"{v}_{m}")
+    daily = both.select("report_date", L2, *[present(v, m) for v in VARIANTS for m in metrics.COUNT_MEASURES])
+    return tabs.sums_per_tab(daily, tab_rows, [f"{v}_{m}" for v in VARIANTS for m in metrics.COUNT_MEASURES], *keys)
+
+
+def _ratios(v: str) -> dict:
+    """The judged ratios of one variant."""
+    c = lambda m: F.col(f"{v}_{m}")
+    return {"otd": ratio(c("on_time"), c("otd_shipped")),
+            "quality": F.lit(1.0) - ratio(c("lab_fault"), c("remake_shipped")),
+            "tat": ratio(c("tat_sum"), c("tat_cases")),
+            "remake": ratio(c("remakes"), c("remake_shipped"))}
+
+
 PROFILE_MEASURES = ("shipped_cases", "otd", "tat", "quality")
 
 
@@ -111,20 +132,13 @@ def recon_profiles(spark: SparkSession, root: str, start: dt.date = START, end:
                    floor: dt.date = FLOOR) -> DataFrame:
     """Per tab, what leaving University accounts out does to cases and ratios."""
     t = LabTables(spark, root)
-    ops, board = shipments.shipment_daily_profiles(t.shipped_cases, t.accounts, floor)
-    parts = {name: shipments.ratio_columns(daily).select("report_date", L2, *metrics.COUNT_MEASURES)
-             for name, daily in (("ops", ops), ("board", board))}
-
-    def card(profile: str) -> DataFrame:
-        sums = metrics.period_sums([parts[profile]], t.tabs, start, end)
-        ratios = metrics.with_ratios(sums).withColumn("shipped_cases", F.col("otd_shipped").cast("double"))
-        pairs = [F.struct(F.lit(i).alias("_order"), F.lit(m).alias("measure"),
-                          F.col(m).cast("double").alias(f"{profile}_value"))
-                 for i, m in enumerate(PROFILE_MEASURES)]
-        return ratios.select("tab_order", "tab", F.inline(F.array(*pairs)))
-
-    joined = card("board").join(card("ops").drop("tab_order"), ["tab", "measure", "_order"])
-    return (joined.withColumn("diff", F.col("board_value") - F.col("ops_value"))
+    both = _in(shipments.shipment_daily_both(t.shipped_cases, t.accounts, floor), start, end)
+    card = t.tabs.select("tab_order", "tab").join(_sums_per_tab(both, t.tabs), "tab", "left")
+    board, ops = ({"shipped_cases": F.col(f"{v}_otd_shipped").cast("double")} | _ratios(v) for v in VARIANTS)
+    pairs = [F.struct(F.lit(i).alias("_order"), F.lit(m).alias("measure"), board[m].alias("board_value"),
+                      ops[m].alias("ops_value")) for i, m in enumerate(PROFILE_MEASURES)]
+    return (card.select("tab_order", "tab", F.inline(F.array(*pairs)))
+            .withColumn("diff", F.col("board_value") - F.col("ops_value"))
             .orderBy("tab_order", "_order")
             .select("tab_order", "tab", "measure", "board_value", "ops_value", "diff"))
 
@@ -202,28 +216,8 @@ def restated_months(spark: SparkSession, root: str, first_month: dt.date = FLOOR
     arrived = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("int"))
     both = shipments.daily_all_and_subset(rows, arrived <= F.last_day("report_date"))
 
-    # Both variants stay in one frame all the way to the ratios, so the facts
-    # are scanned and shuffled once.  A measure counts only where its table
-    # has the key, as in the daily tables.
-    def present(v: str, m: str):
-        table_has_key = {"otd_shipped": F.col(f"{v}_otd_shipped") > 0, "on_time": F.col(f"{v}_otd_shipped") > 0,
-                         "tat_cases": F.col(f"{v}_tat_rows") > 0, "tat_sum": F.col(f"{v}_tat_rows") > 0}
-        return F.when(table_has_key.get(m, F.col(f"{v}_rows") > 0), F.col(f"{v}_{m}")).alias(f"{v}_{m}")
-    columns = [f"{v}_{m}" for v in ("sub", "all") for m in metrics.COUNT_MEASURES]
-    daily = both.select("report_date", "business_unit_l2",
-                        *[present(v, m) for v in ("sub", "all") for m in metrics.COUNT_MEASURES])
-    per_l2 = (daily.groupBy(month_start("report_date").alias("report_month"), "business_unit_l2")
-              .agg(*[F.sum(c).alias(c) for c in columns]))
-    per_tab = (tabs.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month")
-               .agg(*[F.sum(c).alias(c) for c in columns]))
-
-    def ratios(v: str) -> dict:
-        c = lambda m: F.col(f"{v}_{m}")
-        return {"otd": ratio(c("on_time"), c("otd_shipped")),
-                "quality": F.lit(1.0) - ratio(c("lab_fault"), c("remake_shipped")),
-                "tat": ratio(c("tat_sum"), c("tat_cases")),
-                "remake": ratio(c("remakes"), c("remake_shipped"))}
-    closed, current = ratios("sub"), ratios("all")
+    per_tab = _sums_per_tab(both, t.tabs, month_start("report_date").alias("report_month"))
+    closed, current = _ratios("sub"), _ratios("all")
     pairs = [F.struct(F.lit(m).alias("metric"), closed[m].alias("closed_value"),
                       current[m].alias("current_value")) for m in settings.JUDGED_METRICS]
     long = per_tab.select("tab", "report_month", F.inline(F.array(*pairs)))

@@ -216,7 +216,7 @@ def _windowed(t: LabTables, as_of: dt.date, ranges, profile: str, floor: dt.date
     else:
         lo, hi = periods.outer_bounds(windows)
         parts = stored_parts(t.spark, profile, lo, hi, daily_store, ratios_only)
-    sums = metrics.period_sums(parts, t.tabs, windows=windows, range_names=ranges)
+    sums = metrics.period_sums(parts, t.tabs, windows=windows)
     return metrics.with_ratios(sums)
 
 
@@ -292,10 +292,7 @@ def heatmap_monthly(spark: SparkSession, root: str, first_month: dt.date = FLOOR
     hi_month = last_month.replace(day=1)
     daily = _ratio_part(t, "ops", floor)
     near = daily.where(F.col("report_date") >= F.lit(lo)).where(F.col("report_date") < F.add_months(F.lit(hi_month), 1))
-    per_l2 = (near.groupBy(F.trunc("report_date", "month").alias("report_month"), L2)
-              .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
-    per_tab = (tab_ops.tab_assign(per_l2, t.tabs).groupBy("tab", "report_month")
-               .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+    per_tab = tab_ops.sums_per_tab(near, t.tabs, metrics.COUNT_MEASURES, F.trunc("report_date", "month").alias("report_month"))
     months = F.explode(F.sequence(F.lit(lo), F.lit(hi_month), F.expr("INTERVAL 1 MONTH")))
     frame = t.tabs.select("tab_order", "tab").withColumn("report_month", months)
     card = metrics.with_ratios(frame.join(per_tab, ["tab", "report_month"], "left"))
@@ -305,6 +302,27 @@ def heatmap_monthly(spark: SparkSession, root: str, first_month: dt.date = FLOOR
             .select("tab_order", "tab", "report_month", "metric", "value", "cut_point", "status"))
 
 
+def heatmap_day_week(spark: SparkSession, root: str, first: dt.date = FLOOR, last: dt.date = AS_OF,
+                     floor: dt.date = FLOOR) -> DataFrame:
+    """Each ratio metric per tab by day and by Monday week, with its status
+    against the targets of that range.  Every day and week has a row, NULL where
+    a tab has no data; a week is a ratio of sums over its days in the range."""
+    t = LabTables(spark, root)
+    buckets = {"day": F.col("report_date"), "week": F.trunc("report_date", "week")}
+    both = F.inline(F.array(*[F.struct(F.lit(name).alias("bucket"), start.alias("bucket_start"))
+                              for name, start in buckets.items()]))
+    near = _ratio_part(t, "ops", floor).where(F.col("report_date").between(F.lit(first), F.lit(last)))
+    per_tab = tab_ops.sums_per_tab(near.select("*", both), t.tabs, metrics.COUNT_MEASURES, "bucket", "bucket_start")
+    days = t.tabs.select("tab_order", "tab", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
+    frame = days.select("tab_order", "tab", both).distinct()
+    card = metrics.with_ratios(frame.join(per_tab, ["tab", "bucket", "bucket_start"], "left"))
+    values = targets.judged_long(card, ["tab_order", "tab", "bucket", "bucket_start"])
+    cuts = targets.target_resolve(t.tabs, t.targets).withColumnRenamed("range_name", "bucket")
+    return (targets.judge(values, cuts, ["tab", "bucket", "metric"])
+            .orderBy("tab_order", "bucket", "bucket_start", "_metric_order")
+            .select("tab_order", "tab", "bucket", "bucket_start", "metric", "value", "cut_point", "status"))
+
+
 def l1_scorecard(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END,
                  floor: dt.date = FLOOR) -> DataFrame:
     """Revenue, on-time ratio and turnaround per top-level unit from the L1 tables."""
@@ -377,10 +395,7 @@ def scorecard_trend(spark: SparkSession, root: str, first_week: dt.date = FLOOR,
     daily = _ratio_part(t, "ops", floor)
     before_lo = lo - dt.timedelta(days=7)
     near = daily.where(F.col("report_date").between(F.lit(before_lo), F.lit(hi + dt.timedelta(days=6))))
-    per_l2 = (near.groupBy(F.trunc("report_date", "week").alias("week_start"), L2)
-              .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
-    per_tab = (tab_ops.tab_assign(per_l2, t.tabs).groupBy("tab", "week_start")
-               .agg(*[F.sum(m).alias(m) for m in metrics.COUNT_MEASURES]))
+    per_tab = tab_ops.sums_per_tab(near, t.tabs, metrics.COUNT_MEASURES, F.trunc("report_date", "week").alias("week_start"))
     weeks = F.explode(F.sequence(F.lit(before_lo), F.lit(hi), F.expr("INTERVAL 7 DAYS")))
     frame = t.tabs.select("tab_order", "tab").withColumn("week_start", weeks)
     card = metrics.with_ratios(frame.join(per_tab, ["tab", "week_start"], "left"))

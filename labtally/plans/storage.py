@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labtally import settings
 from labtally.functions import is_true, non_blank, trimmed
 from labtally.operators import shipments
-from labtally.operators.accounts import account_flags
+from labtally.operators.accounts import account_flags, join_accounts
 from labtally.plans.daily import DAILY_SCHEMAS, DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
 from labtally.sources.store import run_location, store_table, table_location
@@ -50,8 +50,7 @@ SHIPMENT_REASONS = ("null_date", "before_floor", "blank_case", "blank_l2", "blan
 def shipment_reasons(shipped: DataFrame, accounts: DataFrame,
                      floor: dt.date = FLOOR) -> DataFrame:
     """Every shipment row with ``reasons``: the array of reasons it fails."""
-    flags = account_flags(accounts)
-    rows = shipped.join(flags, trimmed(shipped["account_id"]) == flags["_account_key"], "left")
+    rows = join_accounts(shipped, account_flags(accounts), "_account_key")
     l2 = F.col("business_unit_l2")
     tests = {
         "null_date": F.col("report_date").isNull(),

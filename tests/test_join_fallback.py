@@ -6,7 +6,9 @@ from __future__ import annotations
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from labtally.operators.accounts import join_accounts
 from labtally.plans import daily, data_quality, query_sql, scorecards, storage
 from tests.compare import assert_same
 
@@ -56,3 +58,15 @@ def test_quarantine_counts_with_shuffle_joins(spark, odd, duck_odd, tmp_path):
     with session_conf(spark, LARGE_SCALE_CONF):
         df = storage.validate_shipments(spark, odd, out_dir=str(tmp_path))
         assert_same(df, duck_odd, query_sql("validate_shipments"))
+
+
+def test_a_busy_account_is_dealt_to_many_tasks(spark):
+    """Made up: one account ships every case."""
+    rows = spark.range(4000).selectExpr("'A1' AS account_id", "string(id) AS case_number", "DATE'2026-05-04' AS report_date")
+    accounts = spark.createDataFrame([("A1", True), ("A2", False)], "account string, flag boolean")
+    conf = LARGE_SCALE_CONF | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    with session_conf(spark, conf):
+        joined = join_accounts(rows, accounts, "account")
+        sizes = [r["count"] for r in joined.where("flag").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1500

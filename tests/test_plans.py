@@ -64,3 +64,13 @@ def test_distinct_counts_do_not_expand_rows(spark, sf001):
 def test_no_python_in_plans(spark, sf001, build):
     text = plan_text(build(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("build,count", [
+    (reconciliations.recon_profiles, 1), (reconciliations.restated_months, 1), (reconciliations.recon_mode_to_l2, 2),
+    (reconciliations.recon_l2_to_l1, 2), (data_quality.dq_revenue_only_units, 1), (data_quality.dq_tat_grain, 1),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_one_facts_scan_per_compared_table(spark, sf001, build, count):
+    text = plan_text(build(spark, sf001))
+    assert len(scans(text, "shipped_cases")) == count
+    assert "Expand" not in text

@@ -14,7 +14,7 @@ QUERIES = ["kpi_revenue", "kpi_bookings", "kpi_otd", "kpi_tat", "kpi_quality", "
            "kpi_quality_by_remakes", "ops_scorecard", "board_scorecard", "tab_assign", "tab_named",
            "tab_all", "tab_other", "tab_composition", "target_resolve", "target_status",
            "business_calendar", "kpi_tat_l1", "l1_scorecard", "scorecard_ranges",
-           "scorecard_prior", "scorecard_as_of", "heatmap_monthly", "scorecard_trend"]
+           "scorecard_prior", "scorecard_as_of", "heatmap_monthly", "heatmap_day_week", "scorecard_trend"]
 
 
 @pytest.mark.parametrize("name", QUERIES)

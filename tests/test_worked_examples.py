@@ -135,7 +135,7 @@ def test_reconcile_pairs_null_keys_and_keeps_one_sided_keys(spark):
     left = spark.createDataFrame([(None, 5), ("A", 2)], "k string, v bigint")
     right = spark.createDataFrame([(None, 5), ("B", 1)], "k string, v bigint")
     rows = {r["k"]: (r["left_value"], r["right_value"], r["matches"])
-            for r in reconcile.reconcile([("n", left, right)], ["k"]).collect()}
+            for r in reconcile.reconcile([(left, right, ("v",))], ["k"]).collect()}
     assert rows[None][2] is True
     assert rows["A"][1] is None and rows["A"][2] is False
     assert rows["B"][0] is None
@@ -166,7 +166,7 @@ def test_target_against_own_cut_point_and_standard(spark, lab):
 ])
 def test_windows(spark, lab, as_of, range_name, start, ratio_end):
     holidays = spark.read.parquet(f"{lab}/holidays.parquet")
-    w = periods.scorecard_windows(holidays, as_of, [range_name]).first()
+    w = periods.scorecard_windows(holidays, as_of, [range_name])[0]
     assert (w["start_date"], w["revenue_end"], w["ratio_end"]) == (start, as_of, ratio_end)
 
 
