@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from labtally import settings
 from labtally.functions import month_start, non_blank, ratio, trimmed
 from labtally.operators import GRAIN, bookings, invoices, metrics, modes, reconcile, shipments, tabs
-from labtally.operators import targets as target_ops
 from labtally.operators.accounts import drop_excluded_accounts
 from labtally.plans.scorecards import scorecard_parts
 from labtally.sources import LabTables
