@@ -11,9 +11,12 @@ suffixes are narrowed first:
 2.  Runs seen twice as a whole are repeated.  Runs whose anchor is seen once
     are not.
 3.  What is left are runs at the edges of repeated passages.  Their suffixes
-    are sorted by the hash of their first ``length`` bytes, next to those of
-    the other runs with the same anchor, and neighbours are compared by a
-    second, independent hash.
+    are merge-sorted next to those of the other runs with the same anchor.  Two
+    suffixes are compared by a binary search for their common extension, on
+    prefix hashes; neighbours that agree in ``length`` bytes are then compared
+    byte by byte, so a collision of hashes removes nothing.  Only where more
+    than ``RUNS_PER_SHARD`` different runs share an anchor, too many for one
+    task, are strings dealt out and matched by two independent hashes.
 """
 
 from __future__ import annotations
@@ -130,6 +133,59 @@ def _cut_out(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
                              "offsets binary, hashes binary"))
 
 
+def _comes_first(data: np.ndarray, prefixes: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Whether the suffix at a sorts before the one at b within ``length`` bytes.
+
+    A binary search over prefix hashes finds how far both agree; the next byte decides."""
+    agree, most = np.zeros(len(a), np.int64), np.full(len(a), length - 1)
+    for _ in range(int(length - 1).bit_length()):
+        middle = (agree + most + 1) // 2
+        same = _FIRST.parts(prefixes, a, a + middle) == _FIRST.parts(prefixes, b, b + middle)
+        agree, most = np.where(same, middle, agree), np.where(same, most, np.maximum(middle - 1, agree))
+    return data[a + agree] < data[b + agree]
+
+
+def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
+    """Each bucket's suffixes in the order of their first ``length`` bytes.
+
+    ``buckets`` numbers the suffixes and does not fall.  All buckets are merge-sorted
+    at once: each suffix finds its place in the run next to its own by bisection."""
+    prefixes = _FIRST.prefixes(data)
+    edges = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True][:len(buckets) + 1])
+    begin, end = (np.repeat(x, np.diff(edges)) for x in (edges[:-1], edges[1:]))
+    width = 1
+    while len(at := np.flatnonzero(end - begin > width)):
+        base, stop = begin[at], end[at]
+        run, place = np.divmod(at - base, width)
+        right, own = (run & 1).astype(bool), suffixes[at]
+        first = np.minimum(base + (run ^ 1) * width, stop)
+        low, high = first.copy(), np.minimum(first + width, stop)
+        while len(left := np.flatnonzero(low < high)):
+            middle = (low[left] + high[left]) // 2
+            other, mine, later = suffixes[middle], own[left], right[left]
+            # Equal suffixes keep their order: those of the left run stay in front.
+            passed = later ^ _comes_first(data, prefixes, np.where(later, mine, other), np.where(later, other, mine), length)
+            low[left], high[left] = np.where(passed, middle + 1, low[left]), np.where(passed, high[left], middle)
+        suffixes = suffixes.copy()
+        suffixes[base + run // 2 * 2 * width + place + low - first] = own
+        width *= 2
+    return suffixes
+
+
+def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
+    """The suffixes whose first ``length`` bytes another one with the same key has too."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) if length >= 8 else data
+    step = 8 if length >= 8 else 1
+    with np.errstate(over="ignore"):
+        keys = (keys.view(np.uint64) ^ words[suffixes]) * np.uint64(0x9E3779B97F4A7C15)
+    order = np.argsort(keys, kind="stable")
+    ordered = sort_suffixes(data, suffixes[order], keys[order], length)
+    near = np.flatnonzero(keys[order][1:] == keys[order][:-1])
+    for offset in (*range(0, length - step, step), length - step):
+        near = near[words[ordered[near] + offset] == words[ordered[near + 1] + offset]]
+    return np.unique(np.r_[ordered[near], ordered[near + 1]])
+
+
 def _string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(family.windows(family.prefixes(data), length) for family in (_FIRST, _SECOND))
 
@@ -138,31 +194,30 @@ def _compare(pieces: DataFrame, shards: int, length: int) -> DataFrame:
     """Spans covered by strings that two of the pieces hold, or one holds twice."""
 
     def compare(shard: pa.Table) -> pa.Table:
-        owner, place, first, second = [], [], [], []
         content, offsets, hashes = (shard[x].to_pylist() for x in ("content", "offsets", "hashes"))
         whole = [i for i, x in enumerate(content) if x is not None]
+        owners, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         if whole:
             sizes = np.array([len(content[i]) for i in whole])
             data = np.frombuffer(b"".join([content[i] for i in whole]), np.uint8)
             piece = np.repeat(np.arange(len(whole)), sizes)
             begins = np.cumsum(sizes) - sizes
-            at = np.arange(len(data)) - begins[piece]
-            fits = np.flatnonzero(at + length <= sizes[piece])
-            both = [x[fits] for x in _string_hashes(data, length)]
-            owner, place, first, second = [np.array(whole)[piece[fits]]], [at[fits]], both[:1], both[1:]
-        for i in set(range(len(content))) - set(whole):
-            at = np.frombuffer(offsets[i], np.int32)
-            both = np.frombuffer(hashes[i], np.uint64).reshape(2, -1)
-            owner.append(np.full(len(at), i))
-            place.append(at)
-            first.append(both[0])
-            second.append(both[1])
-        owner, place, first, second = (np.concatenate(x) for x in (owner, place, first, second))
-        order = np.argsort(first, kind="stable")
-        same = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
-        repeated = np.zeros(len(order), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        owner, place = owner[repeated], place[repeated]
+            fits = np.flatnonzero(np.arange(len(data)) - begins[piece] + length <= sizes[piece])
+            grams = shard["gram"].to_numpy()[whole]
+            found = repeated_suffixes(data, fits, grams[piece[fits]], length)
+            owners.append(np.array(whole)[piece[found]])
+            places.append(found - begins[piece[found]])
+        dealt = [i for i, x in enumerate(content) if x is None]
+        if dealt:
+            at = [np.frombuffer(offsets[i], np.int32) for i in dealt]
+            owner, place = np.repeat(dealt, [len(x) for x in at]), np.concatenate(at)
+            first, second = np.concatenate([np.frombuffer(hashes[i], np.uint64).reshape(2, -1) for i in dealt], axis=1)
+            order = np.lexsort((second, first))
+            same = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
+            found = np.unique(np.r_[order[1:][same], order[:-1][same]])
+            owners.append(owner[found])
+            places.append(place[found])
+        owner, place = np.concatenate(owners), np.concatenate(places)
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
         new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)][:len(owner)])

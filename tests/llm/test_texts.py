@@ -117,6 +117,21 @@ def brute_spans(length: int) -> list[tuple]:
     return sorted(out, key=str)
 
 
+@pytest.mark.parametrize("length", [3, 8, 13, 40])
+def test_suffix_sort(length):
+    """Made up: few letters and a repeated passage, so suffixes agree for long."""
+    draw = np.random.default_rng(length)
+    text = draw.integers(97, 99, 600).astype(np.uint8).tobytes() + b"abab" * 40
+    data = np.frombuffer(text + text[100:300], np.uint8)
+    suffixes, head = np.arange(len(data) - length + 1), lambda i: data[i:i + length].tobytes()
+    buckets = np.sort(draw.integers(0, 3, len(suffixes)))
+    want = [i for b in range(3) for i in sorted(suffixes[buckets == b], key=head)]
+    assert substrings.sort_suffixes(data, suffixes, buckets, length).tolist() == want
+    seen = Counter(map(head, suffixes))
+    found = substrings.repeated_suffixes(data, suffixes, np.zeros(len(suffixes), np.int64), length)
+    assert found.tolist() == [i for i in suffixes if seen[head(i)] > 1]
+
+
 @pytest.mark.parametrize("per_shard", [3, 20_000])
 def test_repeated_substrings(docs, monkeypatch, per_shard):
     monkeypatch.setattr(substrings, "RUNS_PER_SHARD", per_shard)
