@@ -20,6 +20,7 @@ from labtally import settings
 from labtally.operators.shipments import ratio_daily
 from labtally.sources.schemas import SHIPPED_CASES
 
+FILES_PER_MONTH = 8
 STORED_ROWS = T.StructType(SHIPPED_CASES.fields + [
     T.StructField("report_month", T.DateType()), T.StructField("batch_id", T.LongType())])
 
@@ -42,16 +43,16 @@ def apply_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, rows_path:
     spark = batch.sparkSession
     keyed = (batch.withColumn("report_month", F.trunc("report_date", "month"))
              .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A few files per month, however many tasks read the batch.
+    part = F.pmod(F.xxhash64("case_number"), F.lit(FILES_PER_MONTH))
+    (keyed.repartition("report_month", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_month", "batch_id").parquet(rows_path))
-    touched = [r[0] for r in (spark.read.schema(STORED_ROWS).parquet(rows_path)
-                              .where(F.col("batch_id") == F.lit(batch_id))
-                              .where(F.col("report_month") >= F.lit(floor.replace(day=1)))
-                              .select("report_month").distinct().collect())]
+    touched = [r[0] for r in keyed.where(F.col("report_month") >= F.lit(floor.replace(day=1)))
+               .select("report_month").distinct().collect()]
     if not touched:
         return
-    stored = (spark.read.schema(STORED_ROWS).parquet(rows_path)
-              .where(F.col("report_month").isin(touched)))
+    stored = (spark.read.schema(STORED_ROWS).option("basePath", rows_path)
+              .parquet(*[f"{rows_path}/report_month={month}" for month in touched]))
     daily = live_ratio_columns(ratio_daily(stored.drop("report_month", "batch_id"), accounts, floor))
     (daily.withColumn("report_month", F.trunc("report_date", "month"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
