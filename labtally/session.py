@@ -45,11 +45,3 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
-def stream_checkpoint_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Folder for streaming progress: Spark's own setting when present."""
-    configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-    if configured:
-        return configured.rstrip("/")
-    return output_root(spark, out_dir) + "/_stream_checkpoints"
