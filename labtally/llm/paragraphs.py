@@ -1,11 +1,13 @@
-"""Passages that documents share, found by MinHash over short paragraphs.
-
-Texts are read as overlapping paragraphs of ``WORDS`` words.  Paragraphs begin
-where a run of five words hashes lower than its neighbours, so a passage of
-more than WORDS + REACH - 1 words brings a whole paragraph of its own along,
-whatever stands around it.  Paragraphs whose MinHash values agree in some band
-are compared by the exact Jaccard similarity of their word runs; links make
-components, and all but the first document's copy of a component are removals.
+"""Passages that documents share, found by MinHash over their paragraphs.
+
+Texts are read as pieces of three kinds: each paragraph (what stands between
+line breaks) and each text of fewer than ``LONG`` words, and, for
+passages inside other text, overlapping windows of ``WORDS`` words.  Windows
+begin where a run of five words hashes lower than its neighbours, so a passage
+of LONG words or more brings a window of its own along, whatever stands around
+it.  Pieces whose MinHash values agree in some band are compared by the exact
+Jaccard similarity of all their word runs; links make components, and all but
+the first document's copies of a component are removals.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ from labtally.llm.prefix_hashes import HashFamily
 from labtally.llm.storage import stored
 
 SHINGLE, WORDS, REACH = 5, 24, 27
-SHINGLES = WORDS - SHINGLE + 1
-CELL, ROWS_PER_SHARD, SMALL = 4_096, 50_000, 8
+LONG = WORDS + REACH - 1
+CELL, WORDS_PER_SHARD, SMALL, COMPARED = 4_096, 1_200_000, 8, 1 << 20
 _HASH = HashFamily(3)
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
@@ -44,37 +47,75 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each ``width`` neighbours; nothing for fewer values."""
-    out = values[:max(0, len(values) - width + 1)].copy()
-    for step in range(1, width if len(out) else 0):
-        np.minimum(out, values[step:step + len(out)], out=out)
+    out, seen = values if len(values) >= width else values[:0], 1
+    while seen < width and len(out):
+        step = min(seen, width - seen)
+        out, seen = np.minimum(out[:-step], out[step:]), seen + step
     return out
 
 
-def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of the five words from each word on, each text's first word number and one past the last)."""
-    blank = _BLANK[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[bounds] = True
-    starts = np.flatnonzero(~blank & (np.r_[True, blank[:-1]][:len(data)] | edge[:-1]))
-    ends = np.flatnonzero(~blank & (np.r_[blank[1:], True][:len(data)] | edge[1:])) + 1
-    words = _HASH.parts(_HASH.prefixes(_LOWER[data]), starts, ends)
-    out = np.zeros(len(words), np.uint64)
-    for step in range(SHINGLE):
-        out[:len(words) - step] += words[step:] * np.uint64(2 * step + 1) * _MIX
-    return _mix(out), np.searchsorted(starts, bounds)
-
-
-def paragraphs(runs: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(text, first word) of each paragraph."""
-    out = []
-    for text, (first, last) in enumerate(zip(texts[:-1].tolist(), texts[1:].tolist(), strict=True)):
-        own = runs[first:last - WORDS + 1] if last - first >= WORDS + REACH - 1 else runs[:0]
-        low = _lowest(own, REACH)
-        # A place is taken if it is the lowest of some neighbourhood: the highest of their minima is its own value.
-        padded = np.r_[np.full(REACH - 1, 2**64 - 1, np.uint64), ~low, np.full(REACH - 1, 2**64 - 1, np.uint64)]
-        at = np.flatnonzero(~_lowest(padded, REACH) == own) if len(own) else np.empty(0, np.int64)
-        out.append(np.stack([np.full(len(at), text), first + at]))
-    return tuple(np.concatenate(out, axis=1)) if out else (np.empty(0, np.int64),) * 2
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start to start + size - 1 of each part, one part after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Words:
+    """The words of some texts as hashes: ``runs`` of five from each word on, and where texts and paragraphs begin."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        blank = _BLANK[data]
+        edge = np.zeros(len(data) + 1, bool)
+        edge[bounds] = True
+        starts = np.flatnonzero(~blank & (np.r_[True, blank[:-1]][:len(data)] | edge[:-1]))
+        ends = np.flatnonzero(~blank & (np.r_[blank[1:], True][:len(data)] | edge[1:])) + 1
+        self.words = _HASH.parts(_HASH.prefixes(_LOWER[data]), starts, ends)
+        self.runs = _mix(self._sums(np.arange(len(starts)), np.full(len(starts), SHINGLE)))
+        self.texts = np.searchsorted(starts, bounds)
+        self.paragraphs = np.unique(np.r_[self.texts, np.searchsorted(starts, np.flatnonzero(data == 10))])
+
+    def _sums(self, first: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(first), np.uint64)
+        for step in range(SHINGLE):
+            held = np.flatnonzero((n_words > step) & (first + step < len(self.words)))
+            out[held] += self.words[first[held] + step] * np.uint64(2 * step + 1) * _MIX
+        return out
+
+    def windows(self) -> np.ndarray:
+        """The first word of each window."""
+        out = [np.empty(0, np.int64)]
+        for first, last in zip(self.texts[:-1].tolist(), self.texts[1:].tolist(), strict=True):
+            if last - first >= LONG:
+                own = self.runs[first:last - WORDS + 1]
+                # A place is taken if it is the lowest of some neighbourhood: the highest of their minima is its own value.
+                edge = np.full(REACH - 1, 2**64 - 1, np.uint64)
+                out.append(first + np.flatnonzero(~_lowest(np.r_[edge, ~_lowest(own, REACH), edge], REACH) == own))
+        return np.concatenate(out)
+
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, number of words) of each piece, in order."""
+        windows, sizes, paragraphs = self.windows(), np.diff(self.texts), np.diff(self.paragraphs)
+        short = (sizes > 0) & (sizes < LONG)
+        brief = paragraphs < LONG
+        first = np.r_[self.paragraphs[:-1][brief], self.texts[:-1][short], windows]
+        n_words = np.r_[paragraphs[brief], sizes[short], np.full(len(windows), WORDS)]
+        return np.divmod(np.unique(first << 32 | n_words), 1 << 32)
+
+    def sets(self, first: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word runs of each piece, one piece after the other; how many each has; a hash of each piece's words in order).
+
+        A piece of fewer than five words is one run.
+        """
+        sizes = np.maximum(n_words - SHINGLE + 1, 1)
+        starts = np.cumsum(sizes) - sizes
+        runs = self.runs[_spread(first, sizes)]
+        short = np.flatnonzero(n_words < SHINGLE)
+        runs[starts[short]] = _mix(self._sums(first[short], n_words[short]))
+        place = _spread(np.zeros(len(sizes), np.int64), sizes).astype(np.uint64)
+        return runs, sizes, _reduce(np.add, _mix(runs + place * _MIX), sizes)
+
+
+def _reduce(how: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return how.reduceat(values, np.cumsum(sizes) - sizes) if len(sizes) else values[:0]
 
 
 def _find(docs: DataFrame, n_bands: int) -> DataFrame:
@@ -82,77 +123,106 @@ def _find(docs: DataFrame, n_bands: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            runs, texts = shingles(*utf8(chunk["text"]))
-            text, at = paragraphs(runs, texts)
-            content = sum(runs[at + step] * np.uint64(2 * step + 1) for step in (*range(0, SHINGLES - 1, SHINGLE), SHINGLES - 1))
-            content = _mix(np.asarray(content, np.uint64)) if len(at) else np.empty(0, np.uint64)
-            # A text that repeats itself brings each paragraph once.
+            words = Words(*utf8(chunk["text"]))
+            first, n_words = words.pieces()
+            text = np.searchsorted(words.texts, first, "right") - 1
+            runs, sizes, content = words.sets(first, n_words)
+            low = [_reduce(np.minimum, _mix(runs * np.uint64(2 * i + 3)), sizes) for i in range(n_bands)]
+            # A text that repeats itself brings each piece once.
             order = np.lexsort((content, text))
             again = (content[order][1:] == content[order][:-1]) & (text[order][1:] == text[order][:-1])
             once = np.sort(order[np.r_[True, ~again][:len(order)]])
-            text, at, content = text[once], at[once], content[once]
-            low = [_lowest(_mix(runs * np.uint64(2 * i + 3)), SHINGLES)[at] for i in range(n_bands)]
+            text, first, n_words, content, low = text[once], first[once], n_words[once], content[once], [x[once] for x in low]
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": chunk["doc_id"].take(pa.array(text)), "first_word": (at - texts[text]).astype(np.int32),
-                 "content": content.view(np.int64)} | {x: y.view(np.int64) for x, y in zip(names, low, strict=True)})
+                {"doc_id": chunk["doc_id"].take(pa.array(text)), "first_word": (first - words.texts[text]).astype(np.int32),
+                 "n_words": n_words.astype(np.int32), "content": content.view(np.int64)}
+                | {x: y.view(np.int64) for x, y in zip(names, low, strict=True)})
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, first_word int, content long, " + ", ".join(f"{x} long" for x in names)))
+            .mapInArrow(run, "doc_id long, first_word int, n_words int, content long, " + ", ".join(f"{x} long" for x in names)))
 
 
 def _word_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``content`` and its hashed word runs, in order, for one copy of each wanted paragraph."""
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("content", "first_word")).alias("wanted"))
+    """``content`` and its distinct hashed word runs, in order, for one copy of each wanted piece."""
+    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("content", "first_word", "n_words")).alias("wanted"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            runs, texts = shingles(*utf8(chunk["text"]))
-            found = [(x["content"], first + x["first_word"])
-                     for first, places in zip(texts.tolist(), chunk["wanted"].to_pylist(), strict=False) for x in places]
-            rows = [np.sort(runs[at:at + SHINGLES]).tobytes() for _, at in found]
-            yield pa.RecordBatch.from_pydict({"content": pa.array([x for x, _ in found], pa.int64()),
-                                              "runs": pa.array(rows, pa.binary())})
+            words, asked = Words(*utf8(chunk["text"])), chunk["wanted"].flatten()
+            text = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["wanted"]).to_numpy())
+            content, first, n_words = (pc.struct_field(asked, x).to_numpy().astype(np.int64)
+                                       for x in ("content", "first_word", "n_words"))
+            first = first + words.texts[text]
+            # Of several rows with one doc_id, some hold other words at that place.
+            inside = first + n_words <= words.texts[text + 1]
+            content, first, n_words = content[inside], first[inside], n_words[inside]
+            runs, sizes, held = words.sets(first, n_words)
+            piece = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((runs, piece))
+            runs, piece = runs[order], piece[order]
+            new = np.r_[True, (runs[1:] != runs[:-1]) | (piece[1:] != piece[:-1])][:len(runs)]
+            ends, data = 8 * np.cumsum(np.bincount(piece[new], minlength=len(sizes))), runs[new].tobytes()
+            real = np.flatnonzero(held.view(np.int64) == content)
+            rows = [data[a:b] for a, b in zip(np.r_[0, ends][real].tolist(), ends[real].tolist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({"content": content[real], "runs": pa.array(rows, pa.binary())})
 
     return (docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
             .select("text", "wanted").mapInArrow(run, "content long, runs binary"))
 
 
-def similar(sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (a, b) of links that connect all rows of ``sets`` connected by pairs of that Jaccard similarity.
-
-    Each row is a paragraph's word runs; repeated runs count once.
-    """
-    _, numbers = np.unique(sets, return_inverse=True)
-    numbers = numbers.reshape(sets.shape)
-    new = np.c_[np.ones(len(sets), bool), numbers[:, 1:] != numbers[:, :-1]]
-    sizes, open_, links = new.sum(axis=1), np.arange(len(sets)), []
-    while len(open_):
-        group, open_ = [open_[0]], open_[1:]
-        for row in group:
-            if not len(open_):
-                break
-            held = np.zeros(numbers.max() + 1, bool)
-            held[numbers[row]] = True
-            shared = (held[numbers[open_]] & new[open_]).sum(axis=1)
-            near = shared >= similarity * (sizes[row] + sizes[open_] - shared) - 1e-9
-            group.extend(open_[near].tolist())
-            open_ = open_[~near]
-        links += [(group[0], other) for other in group[1:]]
-    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
-
-
-def _close_pairs(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
-    """For which rows the two sorted paragraphs are that similar."""
-    out = np.zeros(len(left), bool)
-    for at in range(0, len(left), 8_192):
-        a, b = left[at:at + 8_192], right[at:at + 8_192]
-        new_a, new_b = (np.c_[np.ones(len(x), bool), x[:, 1:] != x[:, :-1]] for x in (a, b))
-        shared = ((a[:, :, None] == b[:, None, :]) & new_a[:, :, None] & new_b[:, None, :]).sum(axis=(1, 2))
-        out[at:at + 8_192] = shared >= similarity * (new_a.sum(axis=1) + new_b.sum(axis=1) - shared) - 1e-9
-    return out
-
-
-def group_links(groups: np.ndarray, sets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+class Sets:
+    """Sets of word runs, given one after the other, and which of them are similar."""
+
+    def __init__(self, runs: np.ndarray, sizes: np.ndarray, similarity: float):
+        distinct, self.numbers = np.unique(runs, return_inverse=True)
+        self.sizes, self.starts, self.similarity = sizes, np.cumsum(sizes) - sizes, similarity
+        self.span, self._held = max(1, len(distinct)), np.zeros(len(distinct), np.uint8)
+
+    def _near(self, shared: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return shared >= self.similarity * (self.sizes[left] + self.sizes[right] - shared) - 1e-9
+
+    def close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of sets, given row by row, are similar."""
+        # No more runs can be shared than the smaller set has.
+        open_ = np.flatnonzero(self._near(np.minimum(self.sizes[left], self.sizes[right]), left, right))
+        load = np.cumsum(self.sizes[left[open_]] + self.sizes[right[open_]]) // COMPARED
+        out = [open_[:0]]
+        for part in np.split(open_, np.flatnonzero(np.diff(load)) + 1):
+            both = np.r_[left[part], right[part]]
+            pair = np.repeat(np.tile(np.arange(len(part)), 2), self.sizes[both])
+            keys = np.sort(pair * self.span + self.numbers[_spread(self.starts[both], self.sizes[both])])
+            shared = np.bincount(keys[1:][keys[1:] == keys[:-1]] // self.span, minlength=len(part))
+            out.append(part[self._near(shared, left[part], right[part])])
+        return np.concatenate(out)
+
+    def spanning(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links (a, b) that connect all ``rows`` connected by similar pairs."""
+        rows = rows[np.argsort(self.sizes[rows], kind="stable")]
+        sizes, links = self.sizes[rows], []
+        numbers, ends = self.numbers[_spread(self.starts[rows], sizes)], np.r_[0, np.cumsum(sizes)]
+        # Sets too small or too large to be similar are passed over.
+        low = np.searchsorted(sizes, sizes * self.similarity - 1e-6)
+        high = np.searchsorted(sizes, sizes / self.similarity + 1e-6, "right")
+        open_ = np.ones(len(rows), bool)
+        for seed in range(len(rows)):
+            group = [seed] if open_[seed] else []
+            open_[seed] = False
+            for row in group:
+                a, b = low[row], high[row]
+                if not open_[a:b].any():
+                    continue
+                own = numbers[ends[row]:ends[row + 1]]
+                self._held[own] = 1
+                shared = np.add.reduceat(self._held[numbers[ends[a]:ends[b]]], ends[a:b] - ends[a], dtype=np.int64)
+                self._held[own] = 0
+                near = a + np.flatnonzero(open_[a:b] & self._near(shared, rows[row], rows[a:b]))
+                open_[near] = False
+                group.extend(near.tolist())
+            links += [(seed, other) for other in group[1:]]
+        return tuple(rows[np.array(links, np.int64).reshape(-1, 2).T])
+
+
+def group_links(groups: np.ndarray, sets: Sets) -> tuple[np.ndarray, np.ndarray]:
     """Rows of links that connect what is similar in each group; rows come in group order.
 
     Small groups are compared pair by pair, all groups at once.
@@ -163,23 +233,23 @@ def group_links(groups: np.ndarray, sets: np.ndarray, similarity: float) -> tupl
     for step in range(1, SMALL):
         left = small[small + step < len(groups)]
         left = left[groups[left] == groups[left + step]]
-        left = left[_close_pairs(sets[left], sets[left + step], similarity)]
+        left = left[sets.close(left, left + step)]
         found.append(np.stack([left, left + step]))
     for at in np.flatnonzero(sizes > SMALL).tolist():
-        found.append(np.stack(similar(sets[edges[at]:edges[at + 1]], similarity)) + edges[at])
+        found.append(np.stack(sets.spanning(np.arange(edges[at], edges[at + 1]))))
     return tuple(np.concatenate(found, axis=1))
 
 
 def _links(docs: DataFrame, found: DataFrame, n_bands: int, similarity: float) -> DataFrame:
     """Links (a, b) between different contents."""
     value = F.posexplode(F.array(*[f"band{i}" for i in range(n_bands)])).alias("band", "value")
-    keys = found.select("content", "doc_id", "first_word", value)
-    # Neighbouring paragraphs overlap, so contents that meet within one document only are no news.
+    keys = found.select("content", "doc_id", "first_word", "n_words", value)
+    # Neighbouring pieces overlap, so contents that meet within one document only are no news.
     mixed = stored(keys.groupBy("band", "value")
                    .agg(*[f(x).alias(f"{f.__name__}_{x}") for f in (F.min, F.max) for x in ("content", "doc_id")])
                    .where("min_content < max_content and min_doc_id < max_doc_id").select("band", "value"), "mixed-bands")
     members = stored(keys.join(mixed, ["band", "value"]).groupBy("band", "value", "content")
-                     .agg(F.min(F.struct("doc_id", "first_word")).alias("at")), "band-members")
+                     .agg(F.min(F.struct("doc_id", "first_word", "n_words")).alias("at")), "band-members")
     runs = _word_runs(docs, members.groupBy("content").agg(F.min("at").alias("at")).select("content", "at.*"))
     sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / CELL).alias("parts"))
     part = F.pmod(F.xxhash64("content"), F.col("parts"))
@@ -187,43 +257,60 @@ def _links(docs: DataFrame, found: DataFrame, n_bands: int, similarity: float) -
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("content", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
              .join(stored(runs, "word-runs"), "content"))
-    shards = 1 + members.count() // ROWS_PER_SHARD
+    shards = 1 + (members.agg(F.sum("at.n_words")).first()[0] or 0) // WORDS_PER_SHARD
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("cell")
         cell, content = shard["cell"].to_numpy(), shard["content"].to_numpy()
-        sets = np.frombuffer(b"".join(shard["runs"].to_pylist()), np.uint64).reshape(len(cell), -1)
-        a, b = group_links(cell, sets, similarity)
+        runs = np.frombuffer(b"".join(shard["runs"].to_pylist()), np.uint64)
+        a, b = group_links(cell, Sets(runs, pc.binary_length(shard["runs"]).to_numpy().astype(np.int64) // 8, similarity))
         return pa.table({"a": content[a], "b": content[b]})
 
     return (cells.withColumn("shard", F.pmod("cell", F.lit(shards))).groupBy("shard").applyInArrow(link, "a long, b long"))
 
 
+def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the pieces in ``removed`` into runs of words that neither touch nor overlap."""
+    for batch in batches:
+        pieces, sizes = batch["removed"].flatten(), pc.list_value_length(batch["removed"]).to_numpy()
+        first, n_words = (pc.struct_field(pieces, x).to_numpy().astype(np.int64) for x in ("first_word", "n_words"))
+        # Each document gets a range of its own.
+        base = np.repeat(np.arange(len(batch)), sizes) << 32
+        order = np.argsort(first + base)
+        first, end = (first + base)[order], np.maximum.accumulate((first + base + n_words)[order])
+        new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]][:len(first)])
+        last = np.r_[new[1:], len(first)][:len(new)] - 1
+        runs = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (first[new], end[last])],
+                                          ["first_word", "end_word"])
+        bounds = np.searchsorted(first[new], np.arange(len(batch) + 1) << 32).astype(np.int32)
+        merged = pa.ListArray.from_arrays(pa.array(bounds), runs)
+        yield batch.set_column(batch.schema.get_field_index("removed"), "removed", merged)
+
+
 def shared_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents that share a passage with another: one row each.
 
-    ``doc_id``, ``n_repeated`` (its paragraphs that another document has too),
+    ``doc_id``, ``n_repeated`` (its pieces that another document has too),
     ``n_removed`` (those that an earlier document keeps), ``removed`` (where, as
     merged runs of words from ``first_word`` to before ``end_word``) and
     ``kept_in`` (the documents that keep them, itself included).  Documents
-    without a shared passage have no row.  Texts of fewer than WORDS + REACH - 1
-    words, null texts and rows without a doc_id have no paragraphs; rows that
-    share a doc_id are one document.
+    without a shared passage have no row.  A passage of fewer than LONG words that is
+    neither a paragraph nor a text of its own may be missed.  Null texts and
+    rows without a doc_id have no pieces; rows that share a doc_id are one
+    document.
     """
     n_bands = bands(similarity)
     found = stored(_find(docs, n_bands), "paragraphs")
     roots = connected_components(_links(docs, found, n_bands, similarity))
-    classed = (found.select("doc_id", "first_word", "content")
+    classed = (found.select("doc_id", "first_word", "n_words", "content")
                .join(roots.withColumnRenamed("node", "content"), "content", "left")
-               .select("doc_id", "first_word", F.coalesce("root", "content").alias("component")))
+               .select("doc_id", "first_word", "n_words", F.coalesce("root", "content").alias("component")))
     keepers = stored(classed.groupBy("component").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
                      .where("keeper < last").select("component", "keeper"), "shared-components")
-    gone = F.array_sort(F.collect_list(F.when(F.col("keeper") < F.col("doc_id"), F.col("first_word"))))
-    apart = lambda first, next_: F.coalesce(next_ > first + WORDS, F.lit(True))
-    starts = F.filter("gone", lambda x, i: apart(F.get("gone", i - 1), x))
-    ends = F.transform(F.filter("gone", lambda x, i: apart(x, F.get("gone", i + 1))), lambda x: x + WORDS)
+    late = F.col("keeper") < F.col("doc_id")
     return (classed.join(keepers, "component").groupBy("doc_id")
-            .agg(F.count("*").alias("n_repeated"), F.count_if(F.col("keeper") < F.col("doc_id")).alias("n_removed"),
-                 gone.alias("gone"), F.array_sort(F.collect_set("keeper")).alias("kept_in"))
-            .select("doc_id", "n_repeated", "n_removed",
-                    F.arrays_zip(starts.alias("first_word"), ends.alias("end_word")).alias("removed"), "kept_in"))
+            .agg(F.count("*").alias("n_repeated"), F.count_if(late).alias("n_removed"),
+                 F.collect_list(F.when(late, F.struct("first_word", "n_words"))).alias("removed"),
+                 F.array_sort(F.collect_set("keeper")).alias("kept_in"))
+            .mapInArrow(_merge, "doc_id long, n_repeated long, n_removed long, "
+                                "removed array<struct<first_word: int, end_word: int>>, kept_in array<long>"))

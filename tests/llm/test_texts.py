@@ -206,6 +206,18 @@ def test_shared_passages_are_found_inside_other_text(spark):
     assert all(list(r["kept_in"]) == [0] and bool(r["n_removed"]) == (r["doc_id"] > 0) for r in got)
 
 
+def shared(spark, texts: list[str]) -> dict[int, tuple]:
+    """What each document loses, and the documents that keep it."""
+    got = paragraphs.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {r["doc_id"]: ([tuple(x) for x in r["removed"]], r["kept_in"]) for r in got.collect()}
+
+
+def test_short_texts_and_paragraphs_are_shared_passages(spark):
+    short, line, brief = words(12), words(30), words(3)
+    got = shared(spark, [short, short, f"{words(70)}\n{line}\n{words(70)}", f"{words(9)}\n{line}", brief, f"{words(60)}\n{brief}"])
+    assert got == {0: ([], [0]), 1: ([(0, 12)], [0]), 2: ([], [2]), 3: ([(9, 39)], [2]), 4: ([], [4]), 5: ([(60, 63)], [4])}
+
+
 def test_best_vectors_equal_sorting_all(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, draw.integers(-9, 9, 6).tolist()) for i in range(500)] + [(900, None), (901, [1, None]), (None, [1] * 6)]
