@@ -1,7 +1,7 @@
 """Passages that documents share, found by MinHash over their paragraphs.
 
 Texts are read as pieces of three kinds: each paragraph (what stands between
-line breaks) and each text of fewer than ``LONG`` words, and, for
+line breaks), each text of fewer than ``LONG`` words as a whole, and, for
 passages inside other text, overlapping windows of ``WORDS`` words.  Windows
 begin where a run of five words hashes lower than its neighbours, so a passage
 of LONG words or more brings a window of its own along, whatever stands around
@@ -95,9 +95,8 @@ class Words:
         """(first word, number of words) of each piece, in order."""
         windows, sizes, paragraphs = self.windows(), np.diff(self.texts), np.diff(self.paragraphs)
         short = (sizes > 0) & (sizes < LONG)
-        brief = paragraphs < LONG
-        first = np.r_[self.paragraphs[:-1][brief], self.texts[:-1][short], windows]
-        n_words = np.r_[paragraphs[brief], sizes[short], np.full(len(windows), WORDS)]
+        first = np.r_[self.paragraphs[:-1], self.texts[:-1][short], windows]
+        n_words = np.r_[paragraphs, sizes[short], np.full(len(windows), WORDS)]
         return np.divmod(np.unique(first << 32 | n_words), 1 << 32)
 
     def sets(self, first: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

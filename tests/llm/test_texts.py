@@ -218,6 +218,33 @@ def test_short_texts_and_paragraphs_are_shared_passages(spark):
     assert got == {0: ([], [0]), 1: ([(0, 12)], [0]), 2: ([], [2]), 3: ([(9, 39)], [2]), 4: ([], [4]), 5: ([(60, 63)], [4])}
 
 
+def test_similarity_is_that_of_whole_paragraphs(spark):
+    # Made up: each pair differs in one word of 60, a similarity of 0.84.
+    draw = random.Random(1)
+    drawn = [[f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(10)]
+    edited = [" ".join([*x[:30], "edited", *x[31:]]) for x in drawn]
+    got = shared(spark, [" ".join(x) for x in drawn] + [f"{words(55)}\n{x}\n{words(55)}" for x in edited])
+    assert all(got[i] == ([], [i]) for i in range(10))
+    assert all(got[10 + i][1] == [i] and any(a <= 55 and b >= 115 for a, b in got[10 + i][0]) for i in range(10))
+
+
+def test_links_connect_all_similar_sets():
+    draw = np.random.default_rng(5)
+    held = [np.unique(draw.integers(0, 14, draw.integers(1, 30))) for _ in range(300)]
+    groups = np.sort(draw.integers(0, 40, 300) ** 2 // 60)
+    sets = paragraphs.Sets(np.concatenate(held).astype(np.uint64), np.array([len(x) for x in held]), 0.8)
+
+    def components(links) -> list[int]:
+        root = list(range(300))
+        for a, b in links:
+            root = [min(root[a], root[b]) if x in (root[a], root[b]) else x for x in root]
+        return root
+
+    alike = lambda a, b: len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))
+    want = [(a, b) for a in range(300) for b in range(a) if groups[a] == groups[b] and alike(held[a], held[b])]
+    assert components(zip(*paragraphs.group_links(groups, sets), strict=True)) == components(want)
+
+
 def test_best_vectors_equal_sorting_all(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, draw.integers(-9, 9, 6).tolist()) for i in range(500)] + [(900, None), (901, [1, None]), (None, [1] * 6)]
