@@ -3,10 +3,13 @@
 Each stage takes (spark, docs, root), where ``root`` holds the Parquet tables,
 and returns what the next one works on.  ``run`` writes every stage's result
 and reads it back, so a restart after a failure loses one stage at most.
+Documents are dropped row by row, also where ids are missing or repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +18,23 @@ from labtally.llm.queries import table, toxicity_model
 from labtally.llm.storage import stored
 
 
-def _without(docs: DataFrame, judged: DataFrame, rejected: Column) -> DataFrame:
-    """The documents that ``judged`` does not reject."""
-    ids = stored(judged.where(rejected).select("doc_id"), "rejected-documents")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The stored documents, each row with a ``_row`` number of its own."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rejected: Column) -> DataFrame:
+    """The rows that ``judge`` does not reject, each judged on its own text."""
+    rows = _numbered(docs)
+    judged = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = stored(judged.where(rejected).select(F.col("doc_id").alias("_row")), "rejected-documents")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity_model(docs, table(spark, root, "labels"))
-    return _without(docs, toxicity.score(docs, model), F.col("score") >= 0.5)
+    return _without(docs, lambda rows: toxicity.score(rows, model), F.col("score") >= 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,13 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs), F.col("doc_id") != F.col("component_id"))
+    """Keep one row of each group of near copies: one with the smallest id, or without an id if none has one."""
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("_row")))
+    return rows.join(stored(kept.select("_row"), "kept-documents"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    return _without(docs, word_index.contamination(docs, table(spark, root, "benchmark")), F.col("n_hit") > 0)
+    items = table(spark, root, "benchmark")
+    return _without(docs, lambda rows: word_index.contamination(rows, items), F.col("n_hit") > 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
