@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.llm.batches import chunks, utf8
@@ -29,6 +29,7 @@ from labtally.llm.storage import stored
 SHINGLE, WORDS, REACH = 5, 24, 27
 LONG = WORDS + REACH - 1
 CELL, WORDS_PER_SHARD, SMALL, COMPARED = 4_096, 1_200_000, 8, 1 << 20
+RUN_BYTES = 5  # of a run's hash: two different runs of a pair of paragraphs agree about once in a billion pairs
 _HASH = HashFamily(3)
 _BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.array([i + 32 if 65 <= i <= 90 else i for i in range(256)], np.uint8)
@@ -127,15 +128,15 @@ def _find(docs: DataFrame, n_bands: int) -> DataFrame:
             text = np.searchsorted(words.texts, first, "right") - 1
             runs, sizes, content = words.sets(first, n_words)
             low = [_reduce(np.minimum, _mix(runs * np.uint64(2 * i + 3)), sizes) for i in range(n_bands)]
-            # A text that repeats itself brings each piece once.
-            order = np.lexsort((content, text))
-            again = (content[order][1:] == content[order][:-1]) & (text[order][1:] == text[order][:-1])
-            once = np.sort(order[np.r_[True, ~again][:len(order)]])
-            text, first, n_words, content, low = text[once], first[once], n_words[once], content[once], [x[once] for x in low]
+            doc_id = chunk["doc_id"].to_numpy()[text]
+            # Of many equal pieces, those in the first and the last document are enough to find what is similar.
+            order, again = np.lexsort((doc_id, content)), np.zeros(len(text), bool)
+            same = content[order][1:] == content[order][:-1]
+            again[order[1:-1]] = same[1:] & same[:-1]
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": chunk["doc_id"].take(pa.array(text)), "first_word": (first - words.texts[text]).astype(np.int32),
+                {"doc_id": doc_id, "first_word": (first - words.texts[text]).astype(np.int32),
                  "n_words": n_words.astype(np.int32), "content": content.view(np.int64)}
-                | {x: y.view(np.int64) for x, y in zip(names, low, strict=True)})
+                | {x: pa.array(y.view(np.int64), mask=again) for x, y in zip(names, low, strict=True)})
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, first_word int, n_words int, content long, " + ", ".join(f"{x} long" for x in names)))
@@ -157,10 +158,12 @@ def _word_runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             content, first, n_words = content[inside], first[inside], n_words[inside]
             runs, sizes, held = words.sets(first, n_words)
             piece = np.repeat(np.arange(len(sizes)), sizes)
+            runs = runs >> np.uint64(64 - 8 * RUN_BYTES)
             order = np.lexsort((runs, piece))
             runs, piece = runs[order], piece[order]
             new = np.r_[True, (runs[1:] != runs[:-1]) | (piece[1:] != piece[:-1])][:len(runs)]
-            ends, data = 8 * np.cumsum(np.bincount(piece[new], minlength=len(sizes))), runs[new].tobytes()
+            ends = RUN_BYTES * np.cumsum(np.bincount(piece[new], minlength=len(sizes)))
+            data = runs[new].view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES].tobytes()
             real = np.flatnonzero(held.view(np.int64) == content)
             rows = [data[a:b] for a, b in zip(np.r_[0, ends][real].tolist(), ends[real].tolist(), strict=True)]
             yield pa.RecordBatch.from_pydict({"content": content[real], "runs": pa.array(rows, pa.binary())})
@@ -241,28 +244,28 @@ def group_links(groups: np.ndarray, sets: Sets) -> tuple[np.ndarray, np.ndarray]
 
 def _links(docs: DataFrame, found: DataFrame, n_bands: int, similarity: float) -> DataFrame:
     """Links (a, b) between different contents."""
-    value = F.posexplode(F.array(*[f"band{i}" for i in range(n_bands)])).alias("band", "value")
-    keys = found.select("content", "doc_id", "first_word", "n_words", value)
+    value = F.explode(F.array(*[f"band{i}" for i in range(n_bands)])).alias("value")
+    keys = found.where("band0 is not null").select("content", "doc_id", "first_word", "n_words", value)
     # Neighbouring pieces overlap, so contents that meet within one document only are no news.
-    mixed = stored(keys.groupBy("band", "value")
-                   .agg(*[f(x).alias(f"{f.__name__}_{x}") for f in (F.min, F.max) for x in ("content", "doc_id")])
-                   .where("min_content < max_content and min_doc_id < max_doc_id").select("band", "value"), "mixed-bands")
-    members = stored(keys.join(mixed, ["band", "value"]).groupBy("band", "value", "content")
+    differ = lambda x: F.min(x).over(Window.partitionBy("value")) < F.max(x).over(Window.partitionBy("value"))
+    members = stored(keys.withColumn("mixed", differ("content") & differ("doc_id")).where("mixed").groupBy("value", "content")
                      .agg(F.min(F.struct("doc_id", "first_word", "n_words")).alias("at")), "band-members")
     runs = _word_runs(docs, members.groupBy("content").agg(F.min("at").alias("at")).select("content", "at.*"))
-    sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / CELL).alias("parts"))
+    sizes = members.groupBy("value").agg(F.ceil(F.count("*") / CELL).alias("parts"))
     part = F.pmod(F.xxhash64("content"), F.col("parts"))
-    cells = (members.join(stored(sizes, "band-sizes"), ["band", "value"]).withColumn("part", part)
+    cells = (members.join(stored(sizes, "band-sizes"), "value").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("content", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+             .select("content", F.xxhash64("value", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
              .join(stored(runs, "word-runs"), "content"))
     shards = 1 + (members.agg(F.sum("at.n_words")).first()[0] or 0) // WORDS_PER_SHARD
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("cell")
         cell, content = shard["cell"].to_numpy(), shard["content"].to_numpy()
-        runs = np.frombuffer(b"".join(shard["runs"].to_pylist()), np.uint64)
-        a, b = group_links(cell, Sets(runs, pc.binary_length(shard["runs"]).to_numpy().astype(np.int64) // 8, similarity))
+        held = np.frombuffer(b"".join(shard["runs"].to_pylist()), np.uint8).reshape(-1, RUN_BYTES)
+        runs = np.pad(held, ((0, 0), (0, 8 - RUN_BYTES))).view(np.uint64).ravel()
+        sizes = pc.binary_length(shard["runs"]).to_numpy().astype(np.int64) // RUN_BYTES
+        a, b = group_links(cell, Sets(runs, sizes, similarity))
         return pa.table({"a": content[a], "b": content[b]})
 
     return (cells.withColumn("shard", F.pmod("cell", F.lit(shards))).groupBy("shard").applyInArrow(link, "a long, b long"))
@@ -292,8 +295,9 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``doc_id``, ``n_repeated`` (its pieces that another document has too),
     ``n_removed`` (those that an earlier document keeps), ``removed`` (where, as
     merged runs of words from ``first_word`` to before ``end_word``) and
-    ``kept_in`` (the documents that keep them, itself included).  Documents
-    without a shared passage have no row.  A passage of fewer than LONG words that is
+    ``kept_in`` (the documents that keep them, itself included).  Every place
+    of a piece counts, also where a document repeats it.  Documents without a
+    shared passage have no row.  A passage of fewer than LONG words that is
     neither a paragraph nor a text of its own may be missed.  Null texts and
     rows without a doc_id have no pieces; rows that share a doc_id are one
     document.

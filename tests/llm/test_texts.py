@@ -245,6 +245,12 @@ def test_links_connect_all_similar_sets():
     assert components(zip(*paragraphs.group_links(groups, sets), strict=True)) == components(want)
 
 
+def test_every_copy_of_a_shared_passage_is_removed(spark):
+    passage = words(30)
+    got = shared(spark, [f"{words(60)}\n{passage}", "\n".join([passage, words(60), passage, words(70), passage])])
+    assert got == {0: ([], [0]), 1: ([(0, 30), (90, 120), (190, 220)], [0])}
+
+
 def test_best_vectors_equal_sorting_all(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, draw.integers(-9, 9, 6).tolist()) for i in range(500)] + [(900, None), (901, [1, None]), (None, [1] * 6)]
