@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from labtally.llm import (
     byte_pairs,
+    collocations,
+    hard_negatives,
     line_dedup,
     paragraphs,
     quality,
+    sharding,
     simhash,
     substrings,
     token_counts,
@@ -109,3 +112,27 @@ def masked_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share passages with others, what each would lose, and where it is kept."""
     return paragraphs.shared_passages(table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return collocations.collocations(table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document goes among 24 equal shards, and where a 25th would have it."""
+    text = F.coalesce("text", F.lit(""))
+    records = table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                                                     F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    return sharding.deal(records, "doc_id", weights=[1] * 24, grown=[1] * 25)
+
+
+def hard_negative_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, components in steps of 1/256.
+
+    Every seventh vector moves to the next of ten labels first: wrong labels are what such negatives often reveal."""
+    finite = table(spark, root, "embeddings").where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = finite.select(F.col("vec_id").alias("id"), steps.alias("vector"), label.alias("label"))
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
