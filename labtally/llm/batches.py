@@ -7,8 +7,22 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 21
+BATCH_BYTES = 1 << 22
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in batches of a few megabytes.
+
+    Spark counts rows alone by default, and ten thousand long texts a batch,
+    copied on both sides, take more memory than the work on them.  A session
+    that sets ``spark.sql.execution.arrow.maxBytesPerBatch`` itself keeps its value.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(BATCH_BYTES))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], text: str = "text",

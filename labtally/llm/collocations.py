@@ -184,5 +184,5 @@ def collocations(docs: DataFrame, least: int = 30, absorbed_percent: int = 80, s
     lowest = (scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r")).alias("lowest"))
               .select("lang", "phrase", "lowest.*").join(whole[0].union(whole[1]).hint("merge"), ["lang", "phrase"], "left_anti"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (lowest.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
-            .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
+    return (lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+            .join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm import perfect_hash
-from labtally.llm.batches import chunks
+from labtally.llm.batches import bound_batches, chunks
 from labtally.llm.storage import stored
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -164,11 +164,13 @@ def drop_repeated_lines(docs: DataFrame, keep: tuple[str, ...] = (), min_chars:
     doc_id are one document; a row without one keeps all its lines and does not
     count for others.
     """
+    bound_batches(docs.sparkSession)
     blocks = stored(_blocks(docs, min_chars), "line-blocks")
     total = blocks.agg(F.sum(F.length("docs") / 8)).first()[0] or 0
     questions = stored(_questions(blocks, 1 + int(total) // KEYS_PER_SHARD), "line-keys")
     index = stored(line_index(questions), "line-index")
-    drops = (_drops(blocks, _answers(questions, index))
+    # Stored, so that handing out keys and rewriting texts never share a task's memory.
+    drops = (stored(_drops(blocks, _answers(questions, index)), "lost-lines")
              .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("keys").alias("_keys")))
     frame = docs.select("doc_id", *keep, F.col("text"))
     schema = frame.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema

@@ -1,8 +1,9 @@
 """Toxic passages by maximum-scoring segments.
 
 Each word scores the log-odds of its use in toxic against other documents,
-under a Dirichlet prior in proportion to its overall use.  Words without a
-clear difference share one slightly negative score.  A linear scan finds all
+under a Dirichlet prior in proportion to its overall use.  Copies and shared
+passages say nothing new: documents in which a word has the same neighbours
+count once.  Words without a clear difference share one slightly negative score.  A linear scan finds all
 maximal segments of a text.  Extreme-value statistics tell how many segments
 of such a score a text of that length holds by chance: K n exp(-lambda S).
 Segments rarer than the limit are reported, and their combined surprise, mapped
@@ -13,9 +14,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm.batches import chunks
+from labtally.llm.storage import stored
 
 TRAINING_DOCUMENTS = 40_000
 PRIOR_SHARE = 0.02  # weight of the prior against the counts themselves
-LEAST_DOCUMENTS = 4
-LEAST_Z = 3.0
-MOST_WORDS = 50_000
+CALIBRATION_PARTS = 4  # one of them measures chance and probabilities, the others choose the words
 CHANCE = 0.05
 NOTHING_FOUND, CERTAIN = -12.0, 12.0  # the ends of the scale on which surprise is measured
 _WORD = re.compile(r"\w+")
@@ -94,43 +94,58 @@ def passages(text: str, model: Model) -> tuple[list[dict], float]:
     return told, min(max(combined, NOTHING_FOUND), CERTAIN)
 
 
+def _contexts(text: str) -> dict[str, int]:
+    """Each word of the text with the smallest hash of the words on its two sides."""
+    words = _WORD.findall(text.lower())
+    found: dict[str, int] = {}
+    for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+        sides = crc32(f"{before} {after}".encode())
+        if sides < found.get(word, 1 << 32):
+            found[word] = sides
+    return found
+
+
 def word_scores(training: DataFrame) -> tuple[dict[str, float], float]:
     """Scores of the words that tell toxic texts from others, and the score of all other words.
 
-    A document counts each of its words once.
+    A document counts each of its words once, in one place.  A word tells if
+    the best of all words would hardly do so well by chance.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            toxic, other = Counter(), Counter()
-            for text, label in zip(chunk["text"].to_pylist(), chunk["label"].to_pylist(), strict=True):
-                (toxic if label else other).update(set(_WORD.findall(text.lower())))
-            words = list(toxic | other)
-            yield pa.RecordBatch.from_pydict({
-                "word": pa.array(words, pa.string()), "toxic": pa.array([toxic[x] for x in words], pa.int64()),
-                "other": pa.array([other[x] for x in words], pa.int64())})
-
-    counts = (training.select("text", "label").mapInArrow(count, "word string, toxic long, other long")
-              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    n_toxic, n_other = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("other")).first())
+            rows = {(*found, label == 1) for text, label in zip(chunk["text"].to_pylist(), chunk["label"].to_pylist(), strict=True)
+                    for found in _contexts(text).items()}
+            words, sides, toxic = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "sides": pa.array(sides, pa.int64()),
+                                              "toxic": pa.array(toxic, pa.bool_())})
+
+    counts = stored(training.select("text", "label").mapInArrow(count, "word string, sides long, toxic boolean").distinct()
+                    .groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")), "word-uses")
+    n_words, n_toxic, n_other = (x or 0 for x in counts.agg(F.count("*"), F.sum("toxic"), F.sum("other")).first())
+    if not n_toxic or not n_other:
+        return {}, -0.001
     prior, weight = (F.col("toxic") + F.col("other")) * PRIOR_SHARE, (n_toxic + n_other) * PRIOR_SHARE
 
     def log_odds(count: str, total: int):
         used = F.col(count) + prior
         return F.log(used / (total + weight - used))
 
-    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
-    telling = (counts.where(F.col("toxic") + F.col("other") >= LEAST_DOCUMENTS)
-               .withColumn("score", log_odds("toxic", n_toxic) - log_odds("other", n_other))
-               .withColumn("z", F.col("score") / spread).where(F.col("z") >= LEAST_Z)
-               .orderBy(F.desc("z"), "word").limit(MOST_WORDS).collect())
-    share = sum(row["toxic"] for row in telling) / max(1, n_toxic)
+    def evidence(count: str, total: int):
+        expected = (F.col("toxic") + F.col("other")) * total / (n_toxic + n_other)
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
+    telling = (counts.withColumn("score", log_odds("toxic", n_toxic) - log_odds("other", n_other))
+               .where((F.col("score") > 0) & (evidence("toxic", n_toxic) + evidence("other", n_other) >= math.log(n_words))).collect())
+    share = sum(row["toxic"] for row in telling) / n_toxic
     return {row["word"]: row["score"] for row in telling}, min(math.log1p(-min(share, 0.5)), -0.001)
 
 
 def fit(training: DataFrame) -> Model:
     """Learn from ``text`` and ``label`` (1: toxic) of a bounded table of training texts."""
-    scores, neutral = word_scores(training)
+    part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS))
+    scores, neutral = word_scores(training.where(part != 0))
+    training = training.where(part == 0)
     if not scores:
         return Model({}, neutral, 1.0, 1.0, 0.0, -3.0)
     # Scores are log-likelihood ratios, for which lambda is 1.  K comes from how often

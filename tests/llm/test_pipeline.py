@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
 
 DRAW = random.Random(8)
@@ -43,3 +46,35 @@ def test_contaminated_rows_go_and_clean_ones_stay(spark, tmp_path):
     clean = [(1, words(20)), (None, words(20))]
     copied = [(1, f"{words(5)} {item}"), (None, item)]
     assert left(corpus_pipeline.drop_contaminated, spark, clean + copied, str(tmp_path)) == sorted(clean, key=str)
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    def write(rows: list[tuple]) -> str:
+        root = f"{tmp_path}/{len(rows)}"
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long").write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame([(i, i % 2) for i, *_ in rows if i is not None], "doc_id long, toxic int").write.parquet(f"{root}/labels.parquet")
+        spark.createDataFrame([(1, words(12))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+        return root
+    return write
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a rank file")
+def test_whole_run_with_odd_rows_and_without_rows(spark, folder):
+    texts = [words(30) for _ in range(6)]
+    rows = [(i, text, "en", 1) for i, text in enumerate(texts)] + [(7, texts[0], "en", 1), (None, texts[1], None, None),
+                                                                   (8, None, "en", 0), (9, "", "en", 0), (3, words(30), "en", 1)]
+    found = {(x["doc_id"], x["n_tokens"] > 0) for x in corpus_pipeline.run(spark, folder(rows)).collect()}
+    # One of each group of equal texts; the copy with id 7 lost its only line, so it is among the empty ones.
+    assert found == {(i, True) for i in range(6)} | {(7, False)}
+    assert corpus_pipeline.run(spark, folder([])).count() == 0
+
+
+def test_shared_lines_stay_once_and_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(2, "a line that both have\nown line of two", "x", 9, True), (1, "A LINE that both have", "y", 9, None),
+                                  (None, "a line that both have", None, None, None)],
+                                 "doc_id long, text string, others string, n_chars long, _keys boolean")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [
+        (1, "A LINE that both have", "y", 21, None), (2, "own line of two", "x", 15, True), (None, "a line that both have", None, 21, None)]

@@ -292,3 +292,16 @@ def test_models_hold_up_on_unseen_texts(spark):
     shout = lambda frame: frame.selectExpr("doc_id", "if(label = 1, text, replace(upper(text), ' ', '!! ')) as text", "label")
     found = quality.score(shout(test), quality.fit(shout(train))).join(test, "doc_id").where("doc_id < 5000")
     assert found.where("(score >= 0.5) = (label = 1)").count() >= 145
+
+
+def test_copies_of_training_texts_change_no_word_score(spark):
+    # Made up: a toxic text full of words of its own, copied many times, with a word changed here and there.
+    plain = [(f"the of and {words(40)}", 0) for _ in range(200)] + [(f"{words(20)} vile {words(20)} rotten", 1) for _ in range(40)]
+    odd = words(60).split()
+    copies = [(" ".join(w if DRAW.random() > 0.01 else "other" for w in odd), 1) for _ in range(300)]
+    frame = lambda rows: spark.createDataFrame(rows, "text string, label int")
+    once, _ = toxicity.word_scores(frame(plain))
+    assert set(once) == {"vile", "rotten"}
+    assert toxicity.word_scores(frame(plain * 10))[0] == once
+    assert not set(odd) & set(toxicity.word_scores(frame(plain + copies))[0])
+    assert toxicity.word_scores(frame(plain).where("false"))[0] == {}
