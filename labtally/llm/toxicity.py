@@ -183,9 +183,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def _surprises(docs: DataFrame, keep: list[str], model: Model) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(model)
-    frame = docs.select(*keep, F.col("text"))
+    frame = docs.select(*keep, *([] if "text" in keep else ["text"]))
     passage = "array<struct<first_word: int, n_words: int, score: double, expected: double>>"
-    schema = (frame.drop("text").withColumn("surprise", F.lit(0.0))
+    schema = (frame.select(*keep).withColumn("surprise", F.lit(0.0))
               .withColumn("passages", F.lit(None).cast(passage)).schema)
     arrow = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("score", pa.float64()),
                                 ("expected", pa.float64())]))
@@ -200,10 +200,10 @@ def _surprises(docs: DataFrame, keep: list[str], model: Model) -> DataFrame:
     return frame.mapInArrow(run, schema)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1, higher: toxic) and ``passages`` of every row of ``docs``.
+def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns, ``score`` (0 to 1, higher: toxic) and ``passages`` of every row of ``docs``.
 
-    A null or empty text holds no passage and scores lowest.
+    A null or empty text holds no passage and scores lowest; a kept null text comes back empty.
     """
     chance = 1 / (1 + F.exp(-(F.col("surprise") * model.slope + model.intercept)))
-    return _surprises(docs, ["doc_id"], model).select("doc_id", chance.alias("score"), "passages")
+    return _surprises(docs, list(keep), model).select(*keep, chance.alias("score"), "passages")
