@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.llm import byte_pairs, line_dedup, simhash, toxicity, word_index
+from labtally.llm.batches import bound_batches
 from labtally.llm.queries import table, toxicity_model
 from labtally.llm.storage import stored
 
@@ -31,19 +32,29 @@ def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rejected:
     return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all else in ``others``, where no name can clash with a stage's own."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.col("text").isNull().alias("_no_text"), *others).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text")} | changed
+    return packed.select([own.get(name, F.col("others")[name]).alias(name) for name in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
+    bound_batches(spark)
     model = toxicity_model(docs, table(spark, root, "labels"))
-    return _without(docs, lambda rows: toxicity.score(rows, model), F.col("score") >= 0.5)
+    clean = toxicity.score(_packed(docs), model, keep=("doc_id", "text", "others")).where("score < 0.5")
+    return _unpacked(clean, docs.columns, text=F.when(~F.col("others._no_text"), F.col("text")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep each line only in the first document that has it."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
-    kept = line_dedup.drop_repeated_lines(packed, keep=("others",))
-    text = {name: F.col(f"others.{name}").alias(name) for name in others} | {"n_chars": F.length("text").cast("long").alias("n_chars")}
-    return kept.select([text.get(name, F.col(name)) for name in docs.columns])
+    kept = line_dedup.drop_repeated_lines(_packed(docs), keep=("others",))
+    return _unpacked(kept, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
