@@ -99,7 +99,20 @@ def month_end(day: dt.date) -> dt.date:
     return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
 
 
-def _stored_months(spark: SparkSession, path: str) -> set[dt.date]:
+def replace_months(rows: DataFrame, path: str, emptied: Iterable[dt.date]) -> None:
+    """Replace the stored months that ``rows`` hold, and the ``emptied`` ones by nothing.
+
+    Daily tables are aggregates, small next to the facts: one file per month
+    keeps the stored table cheap to list and read.  Rows are in date order, so
+    a date filter skips row groups."""
+    (rows.repartition("report_month").sortWithinPartitions("report_month", "report_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(path))
+    empty = rows.sparkSession.createDataFrame([], rows.drop("report_month").schema)
+    for month in sorted(emptied):
+        empty.write.mode("overwrite").parquet(f"{path}/report_month={month.isoformat()}")
+
+
+def stored_months(spark: SparkSession, path: str) -> set[dt.date]:
     """Months that hold data files in a stored table, from its file listing."""
     try:
         files = spark.read.parquet(path).inputFiles()
@@ -126,20 +139,12 @@ def refresh_table(daily: DataFrame, name: str, start: dt.date, end: dt.date | No
     rows = daily.where(F.col("report_date") >= F.lit(first))
     if end is not None:
         rows = rows.where(F.col("report_date") <= F.last_day(F.lit(end)))
-    # Daily tables are aggregates, small next to the facts: one file per month
-    # keeps the stored table cheap to list and read.  Rows are in date order, so
-    # a date filter skips row groups.
-    rows = (rows.withColumn("report_month", F.trunc("report_date", "month"))
-            .repartition("report_month").sortWithinPartitions("report_month", "report_date").persist())
+    rows = rows.withColumn("report_month", F.trunc("report_date", "month")).persist()
     try:
         fresh = {r[0] for r in rows.select("report_month").distinct().collect()}
-        in_range = {m for m in _stored_months(spark, path)
+        in_range = {m for m in stored_months(spark, path)
                     if m >= first and (end is None or m <= end.replace(day=1))}
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_month").parquet(path))
-        empty = spark.createDataFrame([], rows.drop("report_month").schema)
-        for month in sorted(in_range - fresh):
-            empty.write.mode("overwrite").parquet(f"{path}/report_month={month.isoformat()}")
+        replace_months(rows, path, in_range - fresh)
     finally:
         rows.unpersist()
     return spark.read.parquet(path)
