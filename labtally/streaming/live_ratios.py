@@ -1,79 +1,30 @@
-"""Operations on-time, turnaround and remake tables kept current from a
-stream of shipment rows.
-
-Distinct case counts cannot be updated incrementally: a case that arrives in
-two batches must count once.  So every batch is stored, keyed by its month
-and batch id, and the months it touches are recomputed from all stored rows
-of those months and replaced whole in the result table.
-"""
+"""Operations on-time, turnaround and remake tables kept current from a stream of shipment rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from labtally import settings
-from labtally.operators.shipments import ratio_daily
+from labtally.operators.shipments import ratio_columns
 from labtally.sources.schemas import SHIPPED_CASES
-
-FILES_PER_MONTH = 8
-STORED_ROWS = T.StructType(SHIPPED_CASES.fields + [
-    T.StructField("report_month", T.DateType()), T.StructField("batch_id", T.LongType())])
-
-
-def live_ratio_columns(daily: DataFrame) -> DataFrame:
-    """The side-by-side operations tables under their stream column names."""
-    return daily.select("report_date", "business_unit_l1", "business_unit_l2",
-                        "otd_shipped", "on_time", "tat_cases", "tat_sum",
-                        F.col("remake_shipped"), F.col("remakes"), F.col("lab_fault"))
+from labtally.streaming.live_totals import case_changes, read_stream, start_live_totals
+from labtally.streaming.versions import VersionedTable
 
 
-def apply_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, rows_path: str,
-                result_path: str, floor: dt.date = settings.REPORTING_FLOOR) -> None:
-    """Store one micro-batch and recompute the months it touches.
-
-    Storing overwrites exactly the (month, batch id) partitions of this batch,
-    so replaying it stores the same rows again.  Only months on or after the
-    floor can change a daily table; their list is bounded by the calendar.
-    """
-    spark = batch.sparkSession
-    keyed = (batch.withColumn("report_month", F.trunc("report_date", "month"))
-             .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    # A few files per month, however many tasks read the batch.
-    part = F.pmod(F.xxhash64("case_number"), F.lit(FILES_PER_MONTH))
-    (keyed.repartition("report_month", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_month", "batch_id").parquet(rows_path))
-    touched = [r[0] for r in keyed.where(F.col("report_month") >= F.lit(floor.replace(day=1)))
-               .select("report_month").distinct().collect()]
-    if not touched:
-        return
-    stored = (spark.read.schema(STORED_ROWS).option("basePath", rows_path)
-              .parquet(*[f"{rows_path}/report_month={month}" for month in touched]))
-    daily = live_ratio_columns(ratio_daily(stored.drop("report_month", "batch_id"), accounts, floor))
-    (daily.withColumn("report_month", F.trunc("report_date", "month"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_month").parquet(result_path))
-
-
-def start_live_ratios(spark: SparkSession, shipments_dir: str, accounts: DataFrame,
-                      rows_path: str, result_path: str, checkpoint: str,
-                      floor: dt.date = settings.REPORTING_FLOOR,
-                      files_per_batch: int | None = None,
+def start_live_ratios(spark: SparkSession, shipments_dir: str, accounts: DataFrame, result_path: str, checkpoint: str,
+                      floor: dt.date = settings.REPORTING_FLOOR, files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Stream shipment rows from ``shipments_dir`` (accounts static) and keep
-    ``result_path`` equal to the three operations tables side by side."""
-    reader = spark.readStream.schema(SHIPPED_CASES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(shipments_dir)
+    """Stream shipment rows from ``shipments_dir`` (accounts static) and publish,
+    after each batch, the counts behind the three operations tables.
+
+    Read them with :func:`live_ratios`, at any moment."""
+    rows = read_stream(spark, shipments_dir, SHIPPED_CASES, files_per_batch)
+    return start_live_totals(case_changes(rows, accounts, floor), VersionedTable(spark, result_path), checkpoint, available_now)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, accounts, rows_path, result_path, floor)
 
-    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def live_ratios(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest version: the three operations tables side by side, NULL where one lacks the day and unit."""
+    return ratio_columns(VersionedTable(spark, result_path).read())
