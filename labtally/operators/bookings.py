@@ -21,6 +21,19 @@ def product_units(products: DataFrame) -> DataFrame:
     return units
 
 
+def booked_lines(lines: DataFrame, products: DataFrame, floor: dt.date = settings.REPORTING_FLOOR,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each order line as an amount on its received day in its product's unit; a NULL price adds 0.
+
+    ``keep`` names columns of the lines to hand through."""
+    units = product_units(products)
+    lines = lines.where(F.col("received_date") >= F.lit(floor))
+    return (lines.join(units, trimmed(lines["product_number"]) == units["product_id"])
+            .select(F.col("received_date").alias("report_date"), F.col("_product_l1").alias("business_unit_l1"),
+                    F.col("_product_l2").alias("business_unit_l2"),
+                    F.coalesce("price_net", F.lit(0)).cast("decimal(28,2)").alias("bookings"), *keep))
+
+
 def bookings_daily_l2(line_items: DataFrame, products: DataFrame,
                       floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
     """Bookings per received date and the product's own (trimmed) L1 and L2.

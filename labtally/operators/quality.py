@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally import settings
-from labtally.functions import month_start, non_blank, trimmed
+from labtally.functions import month_start, non_blank, ratio, trimmed
 from labtally.sources.schemas import ARRIVAL_COLUMNS
 
 
@@ -151,3 +151,29 @@ def bu_taxonomy(products: DataFrame, shipped: DataFrame, invoices: DataFrame) ->
     return pairs.join(parents, "business_unit_l2").select(
         "business_unit_l1", "business_unit_l2", "product_count", "shipped_row_count",
         "invoice_row_count", "l1_count")
+
+
+# The median of a squared standard normal value.
+CHI_SQUARE_MEDIAN = 0.4549
+
+
+def share_outliers(remake_daily: DataFrame) -> DataFrame:
+    """Control limits for the share of remakes tagged lab fault, per quarter and unit.
+
+    A share varies more in a small unit, so limits lie three standard deviations
+    around the lab's share, each unit's by its own size.  Real units differ by
+    more than chance alone; the median deviation, which odd units hardly move,
+    says by how much all limits widen.  The calendar and the units bound the rows."""
+    sums = (remake_daily.groupBy(F.trunc("report_date", "quarter").alias("quarter_start"), trimmed("business_unit_l2").alias("business_unit_l2"))
+            .agg(F.sum("remake_case_count").alias("remake_case_count"), F.sum("lab_fault_remake_count").alias("lab_fault_remake_count"))
+            .where("remake_case_count > 0").withColumn("fault_share", ratio("lab_fault_remake_count", "remake_case_count")))
+    lab = sums.agg(ratio(F.sum("lab_fault_remake_count"), F.sum("remake_case_count")).alias("expected_share"))
+    share = F.col("expected_share")
+    groups = sums.join(F.broadcast(lab)).withColumn("_variance", share * (1 - share) / F.col("remake_case_count"))
+    wider = groups.agg(F.greatest(F.lit(1.0), F.median(F.try_divide((F.col("fault_share") - share) ** 2, F.col("_variance"))) / CHI_SQUARE_MEDIAN)
+                       .alias("_spread"))
+    reach = 3 * F.sqrt(F.col("_spread") * F.col("_variance"))
+    limited = groups.join(F.broadcast(wider)).withColumns({"lower_limit": F.greatest(share - reach, F.lit(0.0)),
+                                                            "upper_limit": F.least(share + reach, F.lit(1.0))})
+    return limited.select("quarter_start", "business_unit_l2", "remake_case_count", "lab_fault_remake_count", "fault_share", "expected_share",
+                          "lower_limit", "upper_limit", (~F.col("fault_share").between(F.col("lower_limit"), F.col("upper_limit"))).alias("is_odd"))

@@ -70,6 +70,12 @@ def dq_fault_share(spark: SparkSession, root: str, start: dt.date = START, end:
     return sums.withColumn("fault_share", ratio("lab_fault_remake_count", "remake_case_count"))
 
 
+def fault_share_outliers(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
+    """Units and quarters whose share of remakes tagged lab fault is odd even for their size."""
+    t = LabTables(spark, root)
+    return quality.share_outliers(shipments.remake_daily(t.shipped_cases, t.accounts, floor))
+
+
 def dq_revenue_only_units(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
     """Units with revenue but never a shipped case."""
     t = LabTables(spark, root)

@@ -5,27 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labtally import settings
-from labtally.functions import trimmed
-from labtally.operators.bookings import product_units
+from labtally.operators.bookings import booked_lines
 from labtally.sources.schemas import LINE_ITEMS
 from labtally.streaming.live_totals import read_stream, start_live_totals
 from labtally.streaming.versions import VersionedTable
 
 
-def booking_changes(lines: DataFrame, products: DataFrame, floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
-    """What each order line adds to the bookings of its day and its product's unit; a NULL price adds 0."""
-    units = product_units(products)
-    lines = lines.where(F.col("received_date") >= F.lit(floor))
-    return (lines.join(units, trimmed(lines["product_number"]) == units["product_id"])
-            .select(F.col("received_date").alias("report_date"), F.col("_product_l1").alias("business_unit_l1"),
-                    F.col("_product_l2").alias("business_unit_l2"),
-                    F.coalesce("price_net", F.lit(0)).cast("decimal(28,2)").alias("bookings")))
-
-
 def start_live_bookings(spark: SparkSession, lines_dir: str, products: DataFrame, result_path: str, checkpoint: str,
                         floor: dt.date = settings.REPORTING_FLOOR, files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
@@ -35,4 +23,4 @@ def start_live_bookings(spark: SparkSession, lines_dir: str, products: DataFrame
     Read it with ``VersionedTable(spark, result_path).read()``, at any moment.  A
     late line books on its own received day."""
     lines = read_stream(spark, lines_dir, LINE_ITEMS, files_per_batch)
-    return start_live_totals(booking_changes(lines, products, floor), VersionedTable(spark, result_path), checkpoint, available_now)
+    return start_live_totals(booked_lines(lines, products, floor), VersionedTable(spark, result_path), checkpoint, available_now)

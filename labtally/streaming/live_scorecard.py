@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from labtally import settings
 from labtally.functions import non_blank
 from labtally.operators import GRAIN, metrics, periods
+from labtally.operators.bookings import booked_lines
 from labtally.operators.shipments import ratio_columns
 from labtally.plans.scorecards import RANGE_COLUMNS
 from labtally.sources import LabTables
 from labtally.sources.schemas import INVOICE_LINES, LINE_ITEMS, SHIPPED_CASES
-from labtally.streaming.live_bookings import booking_changes
 from labtally.streaming.live_totals import COUNTS, MONEY, case_changes, read_stream, start_live_totals
 from labtally.streaming.versions import VersionedTable
 
@@ -56,7 +56,7 @@ def start_live_scorecard(spark: SparkSession, arrivals: dict[str, str], static:
 
     changes = _aligned(case_changes(rows("shipped_cases", SHIPPED_CASES), static.accounts, floor)).unionByName(
         _aligned(revenue_changes(rows("invoice_lines", INVOICE_LINES), floor))).unionByName(
-        _aligned(booking_changes(rows("line_items", LINE_ITEMS), static.products, floor)))
+        _aligned(booked_lines(rows("line_items", LINE_ITEMS), static.products, floor)))
     cards = VersionedTable(spark, f"{result_path}/scorecard")
     return start_live_totals(changes, VersionedTable(spark, f"{result_path}/totals"), checkpoint, available_now,
                              then=lambda totals, number: cards.publish(scorecard_of(totals, static, as_of), number))
