@@ -27,12 +27,13 @@ MODE = "analog_digital"
 
 
 def case_modes(cases: DataFrame) -> DataFrame:
-    """Distinct (case_number, analog_digital) pairs; repeated master rows collapse.
+    """Distinct (case_number, analog_digital) pairs.
 
-    The master is hash-partitioned by case number before the distinct, so the
-    distinct and the join with the facts share that one shuffle (master rows
-    repeat rarely, so little is lost by not deduplicating before it)."""
-    return cases.select(CASE, MODE).repartition(CASE).distinct()
+    A case's modes are gathered in one set, of at most a few values: repeated
+    master rows combine before the shuffle, which is by case number alone, so
+    the join with the facts needs no other."""
+    modes = F.collect_set(F.struct(MODE)).alias("_modes")  # a set of structs keeps the NULL mode
+    return cases.groupBy(CASE).agg(modes).select(CASE, F.inline("_modes"))
 
 
 def _with_modes(per_case: DataFrame, cases: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from labtally.operators import shipments
 from labtally.operators.accounts import account_flags, join_accounts
 from labtally.plans.daily import DAILY_SCHEMAS, DAILY_TABLES
 from labtally.sources import RAW_TABLES, LabTables, read_table
-from labtally.sources.store import run_location, store_table, table_location
+from labtally.sources.store import run_location, store_copy, store_table, table_location
 
 FLOOR = settings.REPORTING_FLOOR
 REFRESH_END = settings.DEFAULT_AS_OF
@@ -28,18 +28,14 @@ REFRESH_END = settings.DEFAULT_AS_OF
 def load_lab_sources(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Read every raw table with its declared schema (failing on a mismatch),
     store an untouched conformed copy under ``conformed/<name>``, and report
-    rows, columns and NULL first-column values of each stored copy."""
-    summaries = []
+    rows, columns and NULL first-column values of each.  A copy that lost,
+    doubled or changed a row fails the job."""
+    report = []
     for name in RAW_TABLES:
         source = read_table(spark, root, name, verify=True)
-        stored = store_table(source, f"conformed/{name}", out_dir)
-        first = stored.columns[0]
-        summaries.append(stored.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(first).isNull()).alias("null_key_count"))
-            .select(F.lit(name).alias("table_name"), "row_count",
-                    F.lit(len(stored.columns)).cast("int").alias("column_count"), "null_key_count"))
-    return reduce(DataFrame.unionByName, summaries)
+        _, found = store_copy(source, f"conformed/{name}", out_dir, null_key_count=F.count_if(F.col(source.columns[0]).isNull()))
+        report.append((name, found["row_count"], len(source.columns), found["null_key_count"]))
+    return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int, null_key_count bigint")
 
 
 # Why a daily table may leave a shipment row out, in report order.

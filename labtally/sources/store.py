@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from labtally.session import output_root
 
@@ -38,3 +39,32 @@ def store_table(df: DataFrame, name: str, out_dir: str | None = None,
     path = run_location(spark, name, out_dir)
     (df.coalesce(1) if small else df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class CopyMismatch(ValueError):
+    """A stored copy does not hold exactly its source's rows."""
+
+
+def row_checksum(columns: list[str]) -> list[Column]:
+    """The number of rows and a sum over their hashes, whatever their order.
+
+    NULLs are hashed by their place too, so a value that slips into the next column shows."""
+    row = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    return [F.count("*").alias("row_count"), F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias("checksum")]
+
+
+def confirm_copy(name: str, written: dict, found: dict) -> None:
+    """Fail unless what was read back has the count and checksum of what was written."""
+    if any(written[key] != found[key] for key in ("row_count", "checksum")):
+        raise CopyMismatch(f"{name}: wrote {written['row_count']} rows, found {found['row_count']}, or rows with other values")
+
+
+def store_copy(df: DataFrame, name: str, out_dir: str | None = None, **also: Column) -> tuple[DataFrame, dict]:
+    """Store ``df`` and prove that every row arrived: its checksum is taken while
+    it is written and again from the files.  Returns the copy and, from the same
+    reading, its ``row_count`` and the aggregates in ``also``."""
+    seen = Observation(f"rows of {name}")
+    stored = store_table(df.observe(seen, *row_checksum(df.columns)), name, out_dir)
+    found = stored.agg(*row_checksum(df.columns), *[value.alias(key) for key, value in also.items()]).first().asDict()
+    confirm_copy(name, seen.get, found)
+    return stored, found

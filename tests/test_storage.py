@@ -134,3 +134,32 @@ def test_dashboard_job_from_stored_tables_equals_from_facts(spark, odd, tmp_path
     served = scorecards.scorecard_as_of(spark, odd, out_dir=str(tmp_path / "b"), daily_store=store)
     assert served.count() == 280
     assert served.exceptAll(from_facts).count() == 0 and from_facts.exceptAll(served).count() == 0
+
+
+@pytest.mark.parametrize("tamper", ["lost", "doubled", "changed", "shifted"])
+def test_a_copy_with_other_rows_is_noticed(spark, tamper):
+    from labtally.sources import store
+    rows = [("a", None, 1), (None, "a", 2), ("b", "c", 3)]
+    other = {"lost": rows[:2], "doubled": rows + rows[:1], "changed": [*rows[:2], ("b", "d", 3)], "shifted": [(None, "a", 1), *rows[1:]]}[tamper]
+    sums = [spark.createDataFrame(x, "x string, y string, n int").repartition(2).agg(*store.row_checksum(["x", "y", "n"])).first().asDict()
+            for x in (rows, rows[::-1], other)]
+    store.confirm_copy("t", sums[0], sums[1])
+    with pytest.raises(store.CopyMismatch):
+        store.confirm_copy("t", sums[0], sums[2])
+
+
+def test_tables_stored_by_case_join_without_a_shuffle(spark, odd):
+    from labtally.plans import case_store, daily
+    from tests.test_plans import plan_text
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = case_store.mode_tables(case_store.store_by_case(spark, odd, "lab_by_case", buckets=4))
+        for name, table in tables.items():
+            # The only shuffle is the one of the final sums, above the join.
+            before_join = plan_text(table).split("== Physical Plan ==")[1].split("Join")[1].split("\n\n")[0]
+            assert "SortMerge" in plan_text(table) and "Exchange" not in before_join
+            want = getattr(daily, name)(spark, odd)
+            assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP DATABASE IF EXISTS lab_by_case CASCADE")
