@@ -8,13 +8,14 @@ suffixes are narrowed first:
 1.  Every string is filed under its anchor, the 32 bytes inside it with the
     lowest hash; equal strings have equal anchors.  Neighbouring strings mostly
     share one, and such a run of strings is one row.
-2.  Runs seen twice as a whole are repeated.  Runs whose anchor is seen once
-    are not.
+2.  Runs seen twice as a whole are repeated: they share the anchor and a 64-bit
+    hash of all their bytes, which are not compared one by one.  Runs whose
+    anchor is seen once are not repeated.
 3.  What is left are runs at the edges of repeated passages.  Their suffixes
     are merge-sorted next to those of the other runs with the same anchor.  Two
     suffixes are compared by a binary search for their common extension, on
     prefix hashes; neighbours that agree in ``length`` bytes are then compared
-    byte by byte, so a collision of hashes removes nothing.  Only where more
+    byte by byte, so here a collision of hashes removes nothing.  Only where more
     than ``RUNS_PER_SHARD`` different runs share an anchor, too many for one
     task, are strings dealt out and matched by two independent hashes.
 """

@@ -22,53 +22,49 @@ def top_k(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
     """(query row, id, score) of each query's k best vectors, ties to the smaller id; its own id is left out."""
     if not len(vectors):
         return tuple(np.empty(0, np.int64) for _ in range(3))
-    by_id = np.argsort(ids, kind="stable")
-    vectors, ids = vectors[by_id], ids[by_id]
     largest = max(1, np.abs(vectors).max()) * max(1, np.abs(queries).max()) * vectors.shape[1]
     kind = np.float64 if largest < 2**53 else np.int64  # whole numbers are exact in both
     vectors, queries = vectors.astype(kind), queries.astype(kind)
     lists = np.argsort(vectors, axis=0)
     values = np.take_along_axis(vectors, lists, axis=0)
-    n, wide = vectors.shape
-    open_, found = np.arange(len(queries)), []
-
-    def keep(row: int, seen: np.ndarray, scores: np.ndarray, bound: float) -> bool:
-        other = ids[seen] != query_ids[row]
-        seen, scores = seen[other], scores[other]
-        best = np.lexsort((seen, -scores))[:k] if len(seen) < 4 * k else _best(scores, seen, k)
-        if len(best) < min(k, n) and bound > -np.inf or len(best) and scores[best[-1]] <= bound:
-            return False
-        found.append((np.full(len(best), row), ids[seen[best]], scores[best].astype(np.int64)))
-        return True
-
-    # Past an n-th of 2 x dimensions the lists hold most vectors between them.
-    for depth in (n // (16 * wide), n // (2 * wide)):
-        if not depth:
-            continue
-        up, down = np.maximum(queries[open_], 0), np.minimum(queries[open_], 0)
-        bounds = up @ values[n - 1 - depth] + down @ values[depth]
-        left = []
-        for row, bound in zip(open_.tolist(), bounds.tolist(), strict=True):
-            rising = queries[row] > 0
-            seen = np.unique(np.concatenate([lists[n - depth:, rising].ravel(), lists[:depth, ~rising].ravel()]))
-            if not keep(row, seen, vectors[seen] @ queries[row], bound):
-                left.append(row)
-        # Few stop later if none stopped here.
-        stopped = len(left) < len(open_)
-        open_ = np.array(left, np.int64)
-        if not stopped:
-            break
-    for start in range(0, len(open_), 64):
-        rows = open_[start:start + 64]
-        for row, scores in zip(rows.tolist(), queries[rows] @ vectors.T, strict=True):
-            keep(row, np.arange(n), scores, -np.inf)
+    found = []
+    for row, (query, own) in enumerate(zip(queries, query_ids.tolist(), strict=True)):
+        best, scores, _ = _threshold_search(vectors, ids, lists, values, query, own, k)
+        found.append((np.full(len(best), row), best, scores.astype(np.int64)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
 
 
-def _best(scores: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
-    least = np.partition(scores, len(scores) - k)[len(scores) - k]
-    near = np.flatnonzero(scores >= least)
-    return near[np.lexsort((seen[near], -scores[near]))[:k]]
+def _threshold_search(vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, values: np.ndarray, query: np.ndarray,
+                      own: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of one query's k best, and how deep its lists were read.
+
+    Each step reads twice as far as the one before and scores what it meets for
+    the first time.  No vector further down can score more than the values at
+    that depth do together, so the search ends once the k-th score is higher."""
+    n, wide = vectors.shape
+    rising, new = query > 0, np.ones(n, bool)
+    up, down = np.maximum(query, 0), np.minimum(query, 0)
+    best, scores = np.empty(0, ids.dtype), np.empty(0, vectors.dtype)
+    depth, step, left = 0, max(1, n // (4 * wide)), n
+    while left:
+        end = min(n, depth + step)
+        met = np.zeros(n, bool)
+        met[lists[n - end:n - depth, rising]] = True
+        met[lists[depth:end, ~rising]] = True
+        rows = np.flatnonzero(met & new)
+        new[rows] = False
+        left -= len(rows)
+        rows = rows[ids[rows] != own]
+        best, scores = np.concatenate([best, ids[rows]]), np.concatenate([scores, vectors[rows] @ query])
+        if len(best) > k:
+            near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+            near = near[np.lexsort((best[near], -scores[near]))[:k]]
+            best, scores = best[near], scores[near]
+        depth, step = end, step * 2
+        if len(best) == k and depth < n and scores.min() > up @ values[n - 1 - depth] + down @ values[depth]:
+            break
+    order = np.lexsort((best, -scores))
+    return best[order], scores[order], depth
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -92,12 +88,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``id`` and ``vector``, an array of whole numbers; shorter
     vectors count as filled up with zeros.  A vector with the query's own id is
-    left out.  Rows with a null id, vector or component take no part, and rows
-    repeating an id count once.
+    left out.  Rows with a null id, vector or component take no part.  Of rows
+    that repeat an id, the one with the smallest vector counts.
     """
     usable = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     vectors, queries = (x.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where(usable)
-                        .dropDuplicates(["id"]) for x in (vectors, queries))
+                        .groupBy("id").agg(F.min("vector").alias("vector")) for x in (vectors, queries))
 
     def search(pair: pa.Table) -> pa.Table:
         row = pair.to_pylist()[0]
