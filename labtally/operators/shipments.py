@@ -35,7 +35,7 @@ def lab_fault_substring(fault: Column) -> Column:
 def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
                    floor: dt.date = settings.REPORTING_FLOOR,
                    segments=settings.EXCLUDED_SEGMENTS,
-                   prefilter: Column | None = None) -> DataFrame:
+                   prefilter: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """All three shipment ratio sources in one pass over the facts.
 
     Keeps rows on or after ``floor`` with a non-blank L2 and, when
@@ -51,6 +51,9 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
       those with a remake row, and those with a remake row whose fault
       contains 'lab'.
 
+    With ``by``, columns of ``shipped`` that split the groups further, each part
+    is counted as if it were alone.
+
     A group is in the on-time table when ``otd_shipped > 0``, in the TAT table
     when ``tat_rows > 0`` and always in the remake table.  Columns a caller
     does not select are pruned by the optimizer, down to the Parquet scan.
@@ -58,14 +61,14 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     kept = (F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2")
     if prefilter is not None:
         kept = kept & prefilter
-    rows = shipped.where(kept).select(*GRAIN, CASE, "account_id", "is_shipped_case",
+    rows = shipped.where(kept).select(*by, *GRAIN, CASE, "account_id", "is_shipped_case",
                                       "is_on_time_delivery", "tat_business_days", "is_remake",
                                       "remake_fault")
     if accounts is not None:
         rows = drop_excluded_accounts(rows, accounts, segments)
     shipped_row = is_true("is_shipped_case")
     remake_row = is_true("is_remake")
-    per_case = rows.groupBy(*GRAIN, CASE).agg(
+    per_case = rows.groupBy(*by, *GRAIN, CASE).agg(
         F.bool_or(shipped_row).alias("_otd"),
         F.bool_or(shipped_row & is_true("is_on_time_delivery")).alias("_on_time"),
         F.count("tat_business_days").alias("_tat_rows"),
@@ -75,7 +78,7 @@ def shipment_daily(shipped: DataFrame, accounts: DataFrame | None = None,
     )
     has_case = F.col(CASE).isNotNull()
     otd_case = F.col("_otd") & non_blank(CASE)
-    return per_case.groupBy(*GRAIN).agg(
+    return per_case.groupBy(*by, *GRAIN).agg(
         F.count_if(otd_case).alias("otd_shipped"),
         F.count_if(otd_case & F.col("_on_time")).alias("on_time"),
         F.sum("_tat_rows").alias("tat_rows"),

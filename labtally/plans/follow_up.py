@@ -31,6 +31,15 @@ def _with_unit(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(units, trimmed(lines["product_number"]) == units["product_id"], "left").drop("product_id")
 
 
+def case_turnarounds(t: LabTables, floor: dt.date = FLOOR) -> DataFrame:
+    """Each case's longest turnaround in ``days`` per day and unit, University accounts left out."""
+    tat = F.col("tat_business_days")
+    rows = t.shipped_cases.where((F.col("report_date") >= F.lit(floor)) & non_blank(L2) & tat.isNotNull()
+                                 & F.col("case_number").isNotNull())
+    return (drop_excluded_accounts(rows.select(*GRAIN, "case_number", "account_id", tat), t.accounts)
+            .groupBy(*GRAIN, "case_number").agg(F.max(tat).alias("days")))
+
+
 def turnaround_spread(spark: SparkSession, root: str, floor: dt.date = FLOOR) -> DataFrame:
     """Business days within which half and nine tenths of each tab's cases ship,
     per month, and the share within the tab's monthly target.  The mean hides
@@ -40,12 +49,7 @@ def turnaround_spread(spark: SparkSession, root: str, floor: dt.date = FLOOR) ->
     accounts left out.  Percentiles are turnarounds that occur, never between
     two.  They come from counts per turnaround, which stay small at any size."""
     t = LabTables(spark, root)
-    tat = F.col("tat_business_days")
-    rows = t.shipped_cases.where((F.col("report_date") >= F.lit(floor)) & non_blank(L2) & tat.isNotNull()
-                                 & F.col("case_number").isNotNull())
-    per_case = (drop_excluded_accounts(rows.select(*GRAIN, "case_number", "account_id", tat), t.accounts)
-                .groupBy(*GRAIN, "case_number").agg(F.max(tat).alias("days")))
-    counts = tabs.sums_per_tab(per_case.withColumn("cases", F.lit(1)), t.tabs, ["cases"],
+    counts = tabs.sums_per_tab(case_turnarounds(t, floor).withColumn("cases", F.lit(1)), t.tabs, ["cases"],
                                month_start("report_date").alias("report_month"), "days")
     month = Window.partitionBy("tab", "report_month")
     counts = (counts.withColumn("total", F.sum("cases").over(month))
@@ -104,7 +108,7 @@ def ratio_change_drivers(spark: SparkSession, root: str, first_month: dt.date =
                     F.when(known, F.round(mix, 10)).alias("mix_effect")))
 
 
-def open_cases_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def open_cases_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Every case still in the lab, per tab of its order lines, with its age in
     business days and whether that is past the tab's daily turnaround target.
 
@@ -120,9 +124,11 @@ def open_cases_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     open_cases = (received.where(F.col("received_date") <= F.lit(as_of)).join(seen, "case_number", "left")
                   .where(~is_true("shipped"))
                   .select("case_number", "received_date", F.col("shipped").isNotNull().alias("posted")))
+    # Few next to all cases, so that only their own order lines go any further.
+    open_cases = store_table(open_cases, "open_cases", out_dir)
 
-    lines = (t.line_items.where(named).dropDuplicates(["line_item_id"])
-             .select(case, "product_number", _amount("price_net").alias("price")))
+    lines = (t.line_items.where(named).select("line_item_id", case, "product_number", _amount("price_net").alias("price"))
+             .join(open_cases.select("case_number"), "case_number", "left_semi").dropDuplicates(["line_item_id"]).drop("line_item_id"))
     per_unit = _with_unit(lines, t.products).groupBy("case_number", L2).agg(F.sum("price").alias("price"))
     units = product_units(t.products).select(F.col("_product_l2").alias(L2)).distinct()
     own_tab = tabs.tab_assign(units, t.tabs).where(F.col("tab") != F.lit(settings.ALL_TAB)).select(L2, "tab")
