@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.batches import chunks
+from labtally.llm.batches import bound_batches, chunks
 from labtally.llm.storage import stored
 
 SEGMENT_BYTES = 1 << 23
@@ -98,13 +98,24 @@ def find_windows(postings: np.ndarray, counts: np.ndarray, windows: np.ndarray,
     return alive[window], start
 
 
-def _phrase_blocks(phrases: DataFrame) -> Iterator[list[tuple]]:
-    """The phrases in lists of bounded size."""
+def phrase_windows(phrases: DataFrame, width: int) -> DataFrame:
+    """Every ``width`` consecutive words of the phrases, stored in blocks of some PHRASE_BYTES of text: one row a block."""
     total = phrases.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // PHRASE_BYTES
-    for block in range(blocks):
-        chosen = phrases.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else phrases
-        yield [tuple(row) for row in chosen.select("item_id", "text").distinct().collect()]
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + total // PHRASE_BYTES))
+
+    def cut(block: pa.Table) -> pa.Table:
+        terms, items, owners, windows = defaultdict(count().__next__), defaultdict(count().__next__), [], []
+        for item, text in zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True):
+            ids = [terms[word] for word in words(text)]
+            for first in range(max(1, len(ids) - width + 1) if ids else 0):
+                owners.append(items[item])
+                windows.append((ids[first:first + width] + [-1] * width)[:width])
+        packed = {"phrase_terms": b" ".join(terms), "owners": np.array(owners, np.int32).tobytes(), "windows": np.array(windows, np.int32).tobytes()}
+        return pa.table({"items": pa.array([list(items)], pa.list_(pa.int64()))} | {name: pa.array([x], pa.binary()) for name, x in packed.items()})
+
+    rows = phrases.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct().withColumn("block", block)
+    return stored(rows.groupBy("block").applyInArrow(cut, "items array<long>, phrase_terms binary, owners binary, windows binary")
+                  .where(F.length("windows") > 0), "phrase-windows")
 
 
 def search(index: DataFrame, phrases: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
@@ -114,33 +125,21 @@ def search(index: DataFrame, phrases: DataFrame, width: int = 10, slop: int = 0)
     words is searched whole, one with none or null is never found.  With
     ``slop`` 0 matches are exact; with more, every word may stand that many
     places off (proximity).  Returns ``segment``, ``slot``, ``item_id``,
-    ``first_word`` and ``end_word``.  Phrases are shipped to the workers in
-    blocks of at most about PHRASE_BYTES; each block is one pass over the index.
+    ``first_word`` and ``end_word``.  Every segment meets every block of phrases once.
     """
     if width + slop >= GAP:
         raise ValueError(f"width and slop must stay below {GAP} words")
-    found = None
-    for block in _phrase_blocks(phrases):
-        terms, items, rows = defaultdict(count().__next__), [], []
-        for item, text in block:
-            ids = [terms[word] for word in words(text)]
-            for first in range(max(1, len(ids) - width + 1) if ids else 0):
-                items.append(item)
-                rows.append((ids[first:first + width] + [-1] * width)[:width])
-        shipped = index.sparkSession.sparkContext.broadcast((list(terms), items, np.array(rows, np.int64)))
-        part = index.select("segment", "n_words", "terms", "counts", "postings").mapInArrow(
-            _searcher(shipped, width, slop),
-            "segment string, slot int, item_id long, first_word int, end_word int")
-        found = part if found is None else found.union(part)
-    return found
+    bound_batches(index.sparkSession)
+    pairs = index.select("segment", "n_words", "terms", "counts", "postings").crossJoin(phrase_windows(phrases, width))
+    return pairs.mapInArrow(_searcher(width, slop), "segment string, slot int, item_id long, first_word int, end_word int")
 
 
-def _searcher(shipped, width: int, slop: int):
+def _searcher(width: int, slop: int):
     def search_segment(row: dict) -> pa.RecordBatch | None:
-        terms, items, windows = shipped.value
+        owners, windows = np.frombuffer(row["owners"], np.int32), np.frombuffer(row["windows"], np.int32).reshape(-1, width)
         own = {term: i for i, term in enumerate(row["terms"].split(b" "))}
         counts = np.r_[np.frombuffer(row["counts"], np.int32).astype(np.int64), 0]
-        number = np.array([own.get(term, len(counts) - 1) for term in terms] + [-1])
+        number = np.array([own.get(term, len(counts) - 1) for term in row["phrase_terms"].split(b" ")] + [-1])
         postings = np.frombuffer(row["postings"], np.int32).astype(np.int64)
         window, start = find_windows(postings, counts, number[windows], slop)
         if not len(window):
@@ -148,25 +147,22 @@ def _searcher(shipped, width: int, slop: int):
         lengths = np.array(row["n_words"], np.int64)
         base = np.cumsum(lengths) - lengths + GAP * np.arange(len(lengths))
         end = start + (windows[window] >= 0).sum(axis=1)
-        # Numbers for the items, so that null ids take part.
-        known = {item: i for i, item in enumerate(dict.fromkeys(items))}
-        item = np.array([known[items[i]] for i in window.tolist()])
+        item = owners[window]
         slot = np.searchsorted(base, start + slop, "right") - 1
         order = np.lexsort((start, slot, item))
         item, slot, start, end = (x[order] for x in (item, slot, start, end))
         new = np.r_[True, (item[1:] != item[:-1]) | (slot[1:] != slot[:-1]) | (start[1:] > end[:-1])]
         first = np.flatnonzero(new)
-        ids = list(known)
         return pa.RecordBatch.from_pydict({
             "segment": [row["segment"]] * len(first), "slot": slot[first].astype(np.int32),
-            "item_id": pa.array([ids[i] for i in item[first].tolist()], pa.int64()),
+            "item_id": pa.array([row["items"][i] for i in item[first].tolist()], pa.int64()),
             "first_word": np.maximum(start[first] - base[slot[first]], 0).astype(np.int32),
             "end_word": np.minimum(np.maximum.reduceat(end, first) - base[slot[first]],
                                    lengths[slot[first]]).astype(np.int32)})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch) if len(shipped.value[1]) else 0):
+            for i in range(len(batch)):
                 out = search_segment(batch.slice(i, 1).to_pylist()[0])
                 if out:
                     yield out
