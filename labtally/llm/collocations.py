@@ -183,6 +183,10 @@ def collocations(docs: DataFrame, least: int = 30, absorbed_percent: int = 80, s
     scored = cuts.withColumn("score", F.expr(f"cast({scale} as decimal(17,0)) * cast(a as decimal(20,0)) div (cast(l as decimal(20,0)) + r)"))
     lowest = (scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r")).alias("lowest"))
               .select("lang", "phrase", "lowest.*").join(whole[0].union(whole[1]).hint("merge"), ["lang", "phrase"], "left_anti"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each part first, so that no task ranks all phrases of a language.
+    parts = 1 + int((counts.count() / best) ** 0.5)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))], ["lang"]):
+        lowest = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= best)
+    return (lowest
             .join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
