@@ -2,22 +2,23 @@
 
 Fingerprints that differ in at most ``distance`` bits are linked.  Candidates
 share the bits of some ``agreeing`` of ``blocks`` equal blocks, which any two
-linked fingerprints do as long as blocks - distance >= agreeing.  Among
-candidates, a table of Hamming distances to reference fingerprints (pivots)
-discards every pair whose distances to some pivot differ by more than the
-limit, since the triangle inequality then rules the pair out; the bits of the
-others are compared.
+linked fingerprints do as long as blocks - distance >= agreeing.  Every distinct
+fingerprint is stored with its Hamming distances to reference fingerprints
+(pivots).  They discard every pair of candidates whose distances to some pivot
+differ by more than the limit, since the triangle inequality then rules the pair
+out; the bits of the others are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labtally.llm.batches import chunks
@@ -25,8 +26,7 @@ from labtally.llm.components import connected_components
 from labtally.llm.storage import stored
 
 SEED = 42
-BLOCKS = 7
-PIVOTS = np.random.default_rng(1).integers(0, 2**64, 16, np.uint64)
+PIVOTS = np.random.default_rng(1).integers(0, 2**64, 8, np.uint64)  # their distances fill the eight bytes of a long
 CELL = 16_384
 ROWS_PER_SHARD = 200_000
 SMALL = 8
@@ -61,18 +61,21 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return frame.mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _survivors(left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:
-    """Which pairs, given row by row, are within ``distance``: pivots first, then the bits."""
-    near = np.arange(len(left))
-    for pivot in PIVOTS:
-        to_left, to_right = (np.bitwise_count(x[near] ^ pivot).astype(np.int8) for x in (left, right))
-        near = near[np.abs(to_left - to_right) <= distance]
-    return near[np.bitwise_count(left[near] ^ right[near]) <= distance]
+def pivot_distances(fingerprint: Column) -> Column:
+    """The Hamming distances of a fingerprint to all pivots, one byte each."""
+    bytes_ = [F.shiftleft(F.bit_count(fingerprint.bitwiseXOR(F.lit(pivot))).cast("long"), 8 * i)
+              for i, pivot in enumerate(PIVOTS.view(np.int64).tolist())]
+    return reduce(Column.bitwiseOR, bytes_)
 
 
-def _spanning(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _survivors(prints: np.ndarray, table: np.ndarray, left: np.ndarray, right: np.ndarray, distance: int) -> np.ndarray:
+    """Which pairs of rows are within ``distance``: the largest difference to a pivot first, then the bits."""
+    near = np.flatnonzero(np.abs(table[left] - table[right]).max(axis=1) <= distance)
+    return near[np.bitwise_count(prints[left[near]] ^ prints[right[near]]) <= distance]
+
+
+def _spanning(prints: np.ndarray, table: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (a, b) of links that connect what is connected in one large group, fewer than its size."""
-    table = np.stack([np.bitwise_count(prints ^ pivot).astype(np.int8) for pivot in PIVOTS])
     open_, links = np.arange(len(prints)), []
     while len(open_):
         seed, open_ = open_[0], open_[1:]
@@ -80,8 +83,8 @@ def _spanning(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray
         while len(frontier) and len(open_):
             now, frontier = frontier[:64], frontier[64:]
             near = np.ones((len(now), len(open_)), bool)
-            for row in table:
-                near &= np.abs(row[now][:, None] - row[open_]) <= distance
+            for to_pivot in table.T:
+                near &= np.abs(to_pivot[now][:, None] - to_pivot[open_]) <= distance
             i, j = np.nonzero(near)
             real = np.bitwise_count(prints[now[i]] ^ prints[open_[j]]) <= distance
             reached = np.unique(j[real])
@@ -91,32 +94,50 @@ def _spanning(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate([np.empty((2, 0), np.int64), *links], axis=1))
 
 
-def group_links(groups: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked rows that connect each group's components.  Rows are in group order."""
+def group_links(groups: np.ndarray, prints: np.ndarray, table: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of linked rows that connect each group's components.
+
+    Rows are in group order; ``table`` holds each row's distances to the pivots.
+    """
     starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]][:len(groups)])
     sizes = np.diff(np.r_[starts, len(groups)])
     small, found = np.flatnonzero(np.repeat(sizes, sizes) <= SMALL), []
     for step in range(1, SMALL):
         left = small[small + step < len(groups)]
         left = left[groups[left] == groups[left + step]]
-        left = left[_survivors(prints[left], prints[left + step], distance)]
+        left = left[_survivors(prints, table, left, left + step, distance)]
         found.append(np.stack([left, left + step]))
     for start, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL], strict=True):
-        found.append(np.stack(_spanning(prints[start:start + size], distance)) + start)
+        own = slice(start, start + size)
+        found.append(np.stack(_spanning(prints[own], table[own], distance)) + start)
     return tuple(np.concatenate(found, axis=1))
 
 
+def block_count(fingerprints: int, distance: int) -> int:
+    """Into how many blocks to cut so many distinct fingerprints.
+
+    More blocks make the shared part longer.  It gets long enough to tell more
+    values apart than there are fingerprints, so that groups of candidates do
+    not grow with the corpus.
+    """
+    blocks = distance + 3
+    while 2 ** (64 * (blocks - distance) // blocks) < fingerprints:
+        blocks += 1
+    return blocks
+
+
 def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """(a, b) links between ``node`` values whose distinct ``fingerprint`` values are within ``distance``.
 
-    They connect exactly what all such pairs would.  A group of candidates too
+    ``pivots`` holds the ``pivot_distances`` of each.  The links connect exactly what all such pairs would.  A group of candidates too
     large for one task is cut into parts, and each two parts meet in a cell.
     """
-    edges = [round(64 * i / BLOCKS) for i in range(BLOCKS + 1)]
+    blocks = block_count(prints.count(), distance)
+    edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     bits = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
-    masks = [sum(chosen) for chosen in combinations(bits, BLOCKS - distance)]
+    masks = [sum(chosen) for chosen in combinations(bits, blocks - distance)]
     signed = [mask - (mask >> 63 << 64) for mask in masks]
-    keys = prints.select("node", "fingerprint", F.posexplode(F.array(
+    keys = prints.select("node", "fingerprint", "pivots", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in signed])).alias("mask", "shared"))
     crowded = stored(keys.groupBy("mask", "shared").agg(F.count("*").alias("size")).where("size > 1"), "crowded")
     rows = crowded.agg(F.sum(F.col("size") * F.ceil(F.col("size") / CELL))).first()[0] or 0
@@ -124,14 +145,15 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     part = F.pmod(F.xxhash64("fingerprint"), parts)
     cells = (keys.join(crowded, ["mask", "shared"])
              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("node", "fingerprint", F.xxhash64(
+             .select("node", "fingerprint", "pivots", F.xxhash64(
                  "mask", "shared", F.least("part", "other"), F.greatest("part", "other")).alias("cell")))
     shards = 1 + int(rows) // ROWS_PER_SHARD
 
     def link(shard: pa.Table) -> pa.Table:
-        cell, node, value = (shard[x].to_numpy() for x in ("cell", "node", "fingerprint"))
+        cell, node, value, pivots = (shard[x].to_numpy() for x in ("cell", "node", "fingerprint", "pivots"))
         order = np.argsort(cell)
-        a, b = group_links(cell[order], value[order].view(np.uint64), distance)
+        table = pivots[order].view(np.int8).reshape(-1, len(PIVOTS))
+        a, b = group_links(cell[order], value[order].view(np.uint64), table, distance)
         return pa.table({"a": node[order][a], "b": node[order][b]})
 
     return (cells.withColumn("shard", F.pmod("cell", F.lit(shards))).groupBy("shard")
@@ -146,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     component of its fingerprint, null if only such rows make it up.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+                      .withColumn("pivots", pivot_distances(F.col("fingerprint"))), "distinct-fingerprints")
     roots = connected_components(links(distinct.where("node is not null"), distance))
     known = stored(distinct.join(roots, "node", "left")
                    .select("fingerprint", F.coalesce("root", "node").alias("component_id")), "fingerprint-components")
