@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,11 +94,11 @@ def _packed(docs: DataFrame) -> DataFrame:
         for chunk in chunks(batches):
             texts = [text.encode() for text in chunk["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": chunk["doc_id"], "version": chunk["version"], "n_bytes": [len(x) for x in texts],
+                "doc_id": chunk["doc_id"], "nameless": chunk["nameless"], "version": chunk["version"], "n_bytes": [len(x) for x in texts],
                 "packed": pa.array([pa.compress(x, "zstd", asbytes=True) for x in texts], pa.binary())})
 
-    return docs.select("doc_id", "version", "text").mapInArrow(
-        run, "doc_id long, version long, n_bytes long, packed binary")
+    return docs.select("doc_id", "nameless", "version", "text").mapInArrow(
+        run, "doc_id long, nameless boolean, version long, n_bytes long, packed binary")
 
 
 def _unpack(packed: bytes, size: int) -> np.ndarray:
@@ -258,8 +259,8 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
 
     ``doc_id``, ``n_bytes`` before, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (bytes; cuts may fall inside a character).  One row for
-    each row of ``docs``; null counts as empty.  Rows that share a doc_id are
-    texts of their own.
+    each row of ``docs``; null counts as empty.  Rows that share a doc_id, or
+    have none, are texts of their own.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("doc_id").isNull().alias("nameless"),
                        F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
@@ -278,7 +279,8 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
                     starts = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
                     rows.append((size, int(gone.sum()), starts, data[~gone].tobytes()))
                 columns = zip(("n_bytes", "n_removed", "n_spans", "kept"), zip(*rows, strict=True), strict=True)
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"]} | {
+                doc_id = pc.if_else(part["nameless"], pa.scalar(None, pa.int64()), part["doc_id"])
+                yield pa.RecordBatch.from_pydict({"doc_id": doc_id} | {
                     name: pa.array(values, pa.binary() if name == "kept" else pa.int64()) for name, values in columns})
 
     kept = (_packed(docs).join(spans, ["doc_id", "version"], "left")

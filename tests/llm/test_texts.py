@@ -112,7 +112,7 @@ def brute_spans(length: int) -> list[tuple]:
             if seen[text[p:p + length]] > 1:
                 gone[p:p + length] = True
         kept = bytes(b for b, g in zip(text, gone, strict=False) if not g)
-        out.append((-1 if doc is None else doc, len(text), int(gone.sum()),
+        out.append((doc, len(text), int(gone.sum()),
                     int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest()))
     return sorted(out, key=str)
 
@@ -139,7 +139,9 @@ def test_repeated_substrings(docs, monkeypatch, per_shard):
     assert rows(got) == brute_spans(200)
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("blocks", [7, 9])
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch, blocks):
+    monkeypatch.setattr(simhash, "block_count", lambda *_: blocks)
     prints = {}
     for i, (_, text) in enumerate(ROWS):
         own = (text or "").encode().lower().split()
@@ -162,10 +164,26 @@ def test_large_fingerprint_groups_are_connected_like_small_ones():
     base = np.uint64(DRAW.getrandbits(64))
     near = np.array([base ^ np.uint64(1 << DRAW.randrange(64) | 1 << DRAW.randrange(64)) for _ in range(40)], np.uint64)
     far = np.array([DRAW.getrandbits(64) for _ in range(10)], np.uint64)
-    a, b = simhash.group_links(np.zeros(50, np.int64), np.r_[near, far], 4)
+    prints = np.r_[near, far]
+    table = np.bitwise_count(prints[:, None] ^ simhash.PIVOTS).astype(np.int8)
+    a, b = simhash.group_links(np.zeros(50, np.int64), prints, table, 4)
     assert set(a.tolist()) | set(b.tolist()) == set(range(40)) and len(a) == 39
 
 
+def test_stored_pivot_distances_are_hamming_distances(spark):
+    prints = np.array([0, 2**64 - 1, DRAW.getrandbits(64), int(simhash.PIVOTS[3]), ~int(simhash.PIVOTS[7]) % 2**64], np.uint64)
+    frame = spark.createDataFrame([(x,) for x in prints.view(np.int64).tolist()], "fingerprint long")
+    got = [row[0] for row in frame.select(simhash.pivot_distances(frame.fingerprint)).collect()]
+    assert (np.array(got).view(np.int8).reshape(-1, 8) == np.bitwise_count(prints[:, None] ^ simhash.PIVOTS)).all()
+
+
+def test_shared_bits_outnumber_fingerprints():
+    assert simhash.block_count(0, 4) == simhash.block_count(10**8, 4) == 7
+    for count in (10**9, 10**11, 10**13):
+        blocks = simhash.block_count(count, 4)
+        assert 2 ** (64 * (blocks - 4) // blocks) >= count
+
+
 def test_contamination_equals_brute_force(docs, spark):
     items = [(1, BASE[:400]), (2, words(12)), (3, "own line of EIGHT"), (4, None), (5, " .")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
