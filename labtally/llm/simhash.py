@@ -137,13 +137,14 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     bits = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
     masks = [sum(chosen) for chosen in combinations(bits, blocks - distance)]
     signed = [mask - (mask >> 63 << 64) for mask in masks]
-    keys = prints.select("node", "fingerprint", "pivots", F.posexplode(F.array(
+    keys = prints.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in signed])).alias("mask", "shared"))
     crowded = stored(keys.groupBy("mask", "shared").agg(F.count("*").alias("size")).where("size > 1"), "crowded")
     rows = crowded.agg(F.sum(F.col("size") * F.ceil(F.col("size") / CELL))).first()[0] or 0
     parts = F.ceil(F.col("size") / CELL)
     part = F.pmod(F.xxhash64("fingerprint"), parts)
-    cells = (keys.join(crowded, ["mask", "shared"])
+    # Most keys meet no other, so nodes and pivot distances join only those that do.
+    cells = (keys.join(crowded, ["mask", "shared"]).join(prints, "fingerprint")
              .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
              .select("node", "fingerprint", "pivots", F.xxhash64(
                  "mask", "shared", F.least("part", "other"), F.greatest("part", "other")).alias("cell")))
