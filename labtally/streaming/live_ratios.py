@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from labtally import settings
 from labtally.operators.shipments import ratio_columns
 from labtally.sources.schemas import SHIPPED_CASES
-from labtally.streaming.live_totals import case_changes, read_stream, start_live_totals
+from labtally.streaming.live_totals import read_stream, start_live_counts
 from labtally.streaming.versions import VersionedTable
 
 
@@ -22,7 +22,7 @@ def start_live_ratios(spark: SparkSession, shipments_dir: str, accounts: DataFra
 
     Read them with :func:`live_ratios`, at any moment."""
     rows = read_stream(spark, shipments_dir, SHIPPED_CASES, files_per_batch)
-    return start_live_totals(case_changes(rows, accounts, floor), VersionedTable(spark, result_path), checkpoint, available_now)
+    return start_live_counts(rows, accounts, f"{result_path}/rows", VersionedTable(spark, result_path), checkpoint, floor, available_now)
 
 
 def live_ratios(spark: SparkSession, result_path: str) -> DataFrame:

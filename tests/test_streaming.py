@@ -8,6 +8,8 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
+from labtally import settings
+from labtally.functions import non_blank
 from labtally.operators.shipments import ratio_daily
 from labtally.plans import scorecards
 from labtally.sources import LabTables, read_table
@@ -75,6 +77,23 @@ def test_ratios_of_split_cases_across_restarts(spark, tmp_path):
     assert same_rows(live_ratios(spark, f"{tmp_path}/result"), ratio_daily(shipped, accounts))
 
 
+def test_ratios_store_each_batch_once_and_keep_no_state_per_case(spark, tmp_path):
+    lab = write_lab(spark, f"{tmp_path}/lab", shipped_cases=SHIPMENTS, accounts=ACCOUNTS)
+    shipped, accounts = read_table(spark, lab, "shipped_cases"), read_table(spark, lab, "accounts")
+    stored = f"{tmp_path}/result/rows"
+    # Made up for the test: what a first batch that was stopped half way may have left.
+    shipped.limit(1).drop("loaded_at").withColumn("report_month", F.lit(dt.date(2026, 5, 1))).write.partitionBy("report_month").parquet(f"{stored}/batch=0")
+    for progress in ("progress", "progress", "lost progress"):  # the last run sees the first batch again
+        arrive(spark, shipped, f"{tmp_path}/arriving") if progress == "progress" else None
+        query = start_live_ratios(spark, f"{tmp_path}/arriving", accounts, f"{tmp_path}/result", f"{tmp_path}/{progress}")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    per_batch = spark.read.parquet(stored).groupBy("batch").count().collect()
+    known = shipped.where((F.col("report_date") >= F.lit(settings.REPORTING_FLOOR)) & non_blank("business_unit_l2")).count()
+    assert {row["batch"]: row["count"] for row in per_batch} == {0: known, 1: known}
+    assert same_rows(live_ratios(spark, f"{tmp_path}/result"), ratio_daily(shipped.union(shipped), accounts))
+
+
 def test_scorecard_whichever_stream_runs_ahead(spark, odd, tmp_path):
     tables, folders = LabTables(spark, odd), {name: f"{tmp_path}/{name}" for name in ("shipped_cases", "invoice_lines", "line_items")}
     start = dt.date(2026, 1, 1)
