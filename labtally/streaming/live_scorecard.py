@@ -16,7 +16,7 @@ from labtally.operators.shipments import ratio_columns
 from labtally.plans.scorecards import RANGE_COLUMNS
 from labtally.sources import LabTables
 from labtally.sources.schemas import INVOICE_LINES, LINE_ITEMS, SHIPPED_CASES
-from labtally.streaming.live_totals import COUNTS, MONEY, case_changes, read_stream, start_live_totals
+from labtally.streaming.live_totals import COUNTS, MONEY, read_stream, start_live_counts
 from labtally.streaming.versions import VersionedTable
 
 
@@ -26,12 +26,6 @@ def revenue_changes(lines: DataFrame, floor: dt.date = settings.REPORTING_FLOOR)
     return kept.select(*GRAIN, F.col("line_revenue").cast("decimal(28,2)").alias("revenue"))
 
 
-def _aligned(changes: DataFrame) -> DataFrame:
-    kinds = dict.fromkeys(MONEY, "decimal(28,2)") | dict.fromkeys(COUNTS, "bigint")
-    return changes.select(*GRAIN, *[(F.col(name) if name in changes.columns else F.lit(None)).cast(kind).alias(name)
-                                    for name, kind in kinds.items()])
-
-
 def scorecard_of(totals: DataFrame, static: LabTables, as_of: dt.date) -> DataFrame:
     """Every tab and range as of a day, from daily totals."""
     ratios = ratio_columns(totals.fillna(0, list(COUNTS)))
@@ -54,11 +48,11 @@ def start_live_scorecard(spark: SparkSession, arrivals: dict[str, str], static:
     def rows(name: str, schema) -> DataFrame:
         return read_stream(spark, arrivals[name], schema, (files_per_batch or {}).get(name))
 
-    changes = _aligned(case_changes(rows("shipped_cases", SHIPPED_CASES), static.accounts, floor)).unionByName(
-        _aligned(revenue_changes(rows("invoice_lines", INVOICE_LINES), floor))).unionByName(
-        _aligned(booked_lines(rows("line_items", LINE_ITEMS), static.products, floor)))
+    amounts = revenue_changes(rows("invoice_lines", INVOICE_LINES), floor).unionByName(
+        booked_lines(rows("line_items", LINE_ITEMS), static.products, floor), allowMissingColumns=True)
     cards = VersionedTable(spark, f"{result_path}/scorecard")
-    return start_live_totals(changes, VersionedTable(spark, f"{result_path}/totals"), checkpoint, available_now,
+    return start_live_counts(rows("shipped_cases", SHIPPED_CASES), static.accounts, f"{result_path}/rows",
+                             VersionedTable(spark, f"{result_path}/totals"), checkpoint, floor, available_now, amounts,
                              then=lambda totals, number: cards.publish(scorecard_of(totals, static, as_of), number))
 
 

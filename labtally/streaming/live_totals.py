@@ -9,65 +9,23 @@ month, and the months that it touches are counted anew from their stored rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from labtally import settings
-from labtally.functions import is_true, non_blank
 from labtally.operators import GRAIN
-from labtally.operators.accounts import drop_excluded_accounts
-from labtally.operators.shipments import CASE, floor_rows, lab_fault_substring, shipment_daily
+from labtally.operators.shipments import floor_rows, shipment_daily
 from labtally.plans.storage import stored_months
 from labtally.streaming.versions import VersionedTable
 
 MONEY = ("revenue", "bookings")
 COUNTS = ("otd_shipped", "on_time", "tat_rows", "tat_cases", "tat_sum", "remake_shipped", "remakes", "lab_fault")
 
-# What is known of a case on a day in a unit, one bit each.
-SEEN, SHIPPED, ON_TIME, TURNAROUND, REMADE, LAB_FAULT = (1 << i for i in range(6))
-
-
-def _latest_flags(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else 0
-    after, tat_rows, tat_sum = before, 0, 0
-    for rows in batches:
-        after |= int(np.bitwise_or.reduce(rows["flags"].to_numpy()))
-        tat_rows += int(rows["tat_rows"].sum())
-        tat_sum += int(rows["tat"].sum())
-    if after != before:
-        state.update((after,))
-    yield pd.DataFrame([(*key, before, after, tat_rows, tat_sum)], columns=[*GRAIN, CASE, "before", "after", "tat_rows", "tat_sum"])
-
-
-def case_changes(shipped: DataFrame, accounts: DataFrame, floor: dt.date = settings.REPORTING_FLOOR) -> DataFrame:
-    """What a stream of shipment rows adds to the operations case counts of each day and unit."""
-    rows = drop_excluded_accounts(shipped.where((F.col("report_date") >= F.lit(floor)) & non_blank("business_unit_l2")), accounts)
-    shipped_row, remake_row, has_tat = is_true("is_shipped_case"), is_true("is_remake"), F.col("tat_business_days").isNotNull()
-    flags = {SEEN: F.lit(True), SHIPPED: shipped_row, ON_TIME: shipped_row & is_true("is_on_time_delivery"), TURNAROUND: has_tat,
-             REMADE: remake_row, LAB_FAULT: remake_row & lab_fault_substring(F.col("remake_fault"))}
-    flagged = rows.select(*GRAIN, CASE, sum(F.when(test, bit).otherwise(0) for bit, test in flags.items()).alias("flags"),
-                          has_tat.cast("int").alias("tat_rows"), F.coalesce("tat_business_days", F.lit(0)).alias("tat"))
-    keys = ", ".join(f"{name} {flagged.schema[name].dataType.simpleString()}" for name in (*GRAIN, CASE))
-    known = flagged.groupBy(*GRAIN, CASE).applyInPandasWithState(
-        _latest_flags, f"{keys}, before int, after int, tat_rows bigint, tat_sum bigint", "flags int", "update", GroupStateTimeout.NoTimeout)
-
-    def turned_on(bit: int):
-        return F.when((F.col("after").bitwiseAND(bit) > 0) & (F.col("before").bitwiseAND(bit) == 0), 1).otherwise(0)
-
-    named = {"otd_shipped": (SHIPPED, non_blank(CASE)), "on_time": (ON_TIME, non_blank(CASE)),
-             "tat_cases": (TURNAROUND, F.col(CASE).isNotNull()), "remake_shipped": (SEEN, F.col(CASE).isNotNull()),
-             "remakes": (REMADE, F.col(CASE).isNotNull()), "lab_fault": (LAB_FAULT, F.col(CASE).isNotNull())}
-    return known.select(*GRAIN, "tat_rows", "tat_sum",
-                        *[F.when(counts, turned_on(bit)).otherwise(0).cast("bigint").alias(name) for name, (bit, counts) in named.items()])
-
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream; new files are new rows."""
@@ -89,9 +47,8 @@ def _start(rows: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
-def start_live_totals(changes: DataFrame, totals: VersionedTable, checkpoint: str, available_now: bool = True,
-                      then: Callable[[DataFrame, int], object] | None = None) -> StreamingQuery:
-    """Add a stream of changes to ``totals``, one row per day and unit, as a new version after each batch.
+def start_live_totals(changes: DataFrame, totals: VersionedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add a stream of amounts to ``totals``, one row per day and unit, as a new version after each batch.
 
     Versions are numbered like the batches of ``checkpoint``, so the two belong
     together, and a batch that runs again after a failure changes nothing.
@@ -100,8 +57,6 @@ def start_live_totals(changes: DataFrame, totals: VersionedTable, checkpoint: st
         latest = totals.latest()
         if number > latest:
             totals.publish(_summed(batch if latest < 0 else batch.unionByName(totals.read(latest))), number)
-        if then:
-            then(totals.read(number), number)
 
     return _start(changes, add, checkpoint, available_now)
 

@@ -110,3 +110,14 @@ def test_scorecard_whichever_stream_runs_ahead(spark, odd, tmp_path):
         arrive(spark, getattr(tables, name).where(~F.coalesce(test, F.lit(False))), folders[name])
     run()
     assert same_rows(live_scorecard(spark, f"{tmp_path}/result"), scorecards.scorecard_ranges(spark, odd))
+
+
+def test_scorecard_keeps_no_state_per_case_and_adds_amounts_once(spark, odd, tmp_path):
+    tables, folders = LabTables(spark, odd), {name: f"{tmp_path}/{name}" for name in ("shipped_cases", "invoice_lines", "line_items")}
+    for name, folder in folders.items():
+        getattr(tables, name).repartition(2).write.parquet(folder)
+    query = start_live_scorecard(spark, folders, tables, f"{tmp_path}/result", f"{tmp_path}/progress", files_per_batch=dict.fromkeys(folders, 1))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    assert VersionedTable(spark, f"{tmp_path}/result/totals").latest() == 1
+    assert same_rows(live_scorecard(spark, f"{tmp_path}/result"), scorecards.scorecard_ranges(spark, odd))
